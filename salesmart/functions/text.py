@@ -60,21 +60,22 @@ def clean_comment(c: str | Column) -> Column:
     return flatten_line_breaks(blank_to_null(c))
 
 
-def _name_form(value: str | None) -> str | None:
-    if value is None:
-        return None
-    decomposed = unicodedata.normalize("NFD", value)
-    unmarked = "".join(ch for ch in decomposed if not unicodedata.category(ch).startswith("M"))
-    return " ".join(unmarked.lower().split())
-
-
-@F.pandas_udf(T.StringType())
-def name_form(values: pd.Series) -> pd.Series:
+def name_form(c: str | Column) -> Column:
     """Spelling-free form of a place name.
 
     Canonical decomposition with combining marks removed, lower case,
     surrounding white space trimmed and inner runs collapsed to one space.
     Spark has no Unicode normalisation function, so this one step runs as
     an Arrow-batched pandas UDF; callers apply it to distinct spellings.
+    The UDF body is a closure, so it ships to the workers by value.
     """
-    return values.map(_name_form, na_action="ignore")
+
+    def forms(values: pd.Series) -> pd.Series:
+        def one(value: str) -> str:
+            decomposed = unicodedata.normalize("NFD", value)
+            unmarked = "".join(ch for ch in decomposed if not unicodedata.category(ch).startswith("M"))
+            return " ".join(unmarked.lower().split())
+
+        return values.map(one, na_action="ignore")
+
+    return F.pandas_udf(forms, T.StringType())(_col(c))
