@@ -18,6 +18,7 @@ from salesmart.functions.time import month_start, months_between_starts, seconds
 from salesmart.operators.ranking import quintile_score, value_ranks
 from salesmart.operators.topk import top_k
 from salesmart.plans import star
+from salesmart.session import checkpoint_dir
 from salesmart.sources.tables import Marketplace
 from salesmart.plans.star import SALES_WIDE_SQL
 
@@ -147,6 +148,10 @@ def customer_rfm_from(wide: DataFrame) -> DataFrame:
         M.order_count().alias("frequency"),
         M.revenue().alias("monetary"),
     ).select("customer_unique_id", whole_days("_last", last_time).alias("recency_days"), "frequency", "monetary")
+    # Three rankings and the final join reread the per-person table: write it
+    # once to the shared checkpoint folder instead of rebuilding the fact.
+    checkpoint_dir(people.sparkSession)
+    people = people.checkpoint(eager=True)
 
     def scored(frame: DataFrame, column: str, ascending: bool, name: str) -> DataFrame:
         ranks = value_ranks(frame, column, ascending).select(column, quintile_score().alias(name))
