@@ -86,12 +86,22 @@ def top_categories_by_rows_from(wide: DataFrame, k: int = 15) -> DataFrame:
 
 
 def run_star_checks_from(t: Marketplace, collation: str = LOOSE_COLLATION) -> DataFrame:
-    """All star checks in long form with values as text.
+    """All star checks in long form with values as text, built from raw tables."""
+    return star_checks_report(
+        star.sales_wide_from(t, collation),
+        star.dim_customer_from(t.customers),
+        star.dim_product_from(t.products, t.category_translation, collation),
+        star.dim_seller_from(t.sellers),
+    )
+
+
+def star_checks_report(wide: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
+                       dim_seller: DataFrame) -> DataFrame:
+    """All star checks over built star tables, in long form with values as text.
 
     Fact size, purchase span and order date span come from one aggregate
     over the wide fact (the narrow fact has the same rows by construction).
     """
-    wide = star.sales_wide_from(t, collation)
     totals = wide.agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.date_format(F.min("order_purchase_timestamp"), "yyyy-MM-dd HH:mm:ss").alias("min_ts"),
@@ -108,12 +118,9 @@ def run_star_checks_from(t: Marketplace, collation: str = LOOSE_COLLATION) -> Da
         F.lit("top_categories_by_rows").alias("check_name"), F.col("category_en").alias("metric"),
         F.col("n").cast("string").alias("value"))
     audits = [
-        long_form(key_audit(star.dim_customer_from(t.customers), "customer_id"),
-                  "customer_key_audit", ["n", "n_distinct"], "string"),
-        long_form(key_audit(star.dim_product_from(t.products, t.category_translation, collation), "product_id"),
-                  "product_key_audit", ["n", "n_distinct"], "string"),
-        long_form(key_audit(star.dim_seller_from(t.sellers), "seller_id"),
-                  "seller_key_audit", ["n", "n_distinct"], "string"),
+        long_form(key_audit(dim_customer, "customer_id"), "customer_key_audit", ["n", "n_distinct"], "string"),
+        long_form(key_audit(dim_product, "product_id"), "product_key_audit", ["n", "n_distinct"], "string"),
+        long_form(key_audit(dim_seller, "seller_id"), "seller_key_audit", ["n", "n_distinct"], "string"),
     ]
     out = (
         row("sales_wide_count", "n_rows", "n_rows")

@@ -21,13 +21,23 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class Marketplace:
-    """The raw tables of one marketplace snapshot, read on first use."""
+    """The raw tables of one marketplace snapshot, read on first use.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    By default each table is ``<folder>/<table>.parquet``; ``tables`` maps
+    names to ready DataFrames instead (for example catalog tables).
+    """
+
+    def __init__(self, spark: SparkSession, folder: str | None = None,
+                 tables: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.folder = folder
+        self.tables = dict(tables or {})
 
     def table(self, name: str) -> DataFrame:
+        if name in self.tables:
+            return self.tables[name]
+        if self.folder is None:
+            raise KeyError(f"no table {name}")
         return read_table(self.spark, self.folder, name)
 
     @cached_property
