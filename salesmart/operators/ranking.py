@@ -38,9 +38,13 @@ def value_ranks(df: DataFrame, column: str, ascending: bool = True,
 
     probabilities = [i / buckets for i in range(1, buckets)]
     cuts = hist.approxQuantile("_ord", probabilities, 1.0 / (4 * buckets)) if buckets > 1 else []
-    splits = [float("-inf")] + sorted(set(c for c in cuts if c == c)) + [float("inf")]
-    bucketed = Bucketizer(splits=splits, inputCol="_ord", outputCol="_bucket",
-                          handleInvalid="keep").transform(hist)
+    inner = sorted(set(c for c in cuts if c == c and abs(c) != float("inf")))
+    if inner:
+        splits = [float("-inf")] + inner + [float("inf")]
+        bucketed = Bucketizer(splits=splits, inputCol="_ord", outputCol="_bucket",
+                              handleInvalid="keep").transform(hist)
+    else:
+        bucketed = hist.withColumn("_bucket", F.lit(0.0))
 
     totals = bucketed.groupBy("_bucket").agg(F.sum("_n").alias("_bucket_n"))
     # At most ``buckets`` rows: a single ordered window is cheap here.
