@@ -1,0 +1,35 @@
+"""Dense integer ids for distinct values, without collecting the values.
+
+Some estimators (ALS) need 32-bit integer ids.  Distinct values are
+numbered inside their partitions with ``monotonically_increasing_id``
+and shifted by the number of values in earlier partitions.  The numbered
+table is checkpointed first, so the per-partition counts and the final
+ids come from the same materialised partitions; only one count per
+partition reaches the driver.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from salesmart.session import checkpoint_dir
+
+
+def dense_ids(values: DataFrame, column: str, id_column: str) -> DataFrame:
+    """Distinct values of ``column`` numbered 0..n-1 as ``id_column`` (int)."""
+    checkpoint_dir(values.sparkSession)
+    numbered = values.select(column).distinct().select(
+        column, F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mono"))
+    numbered = numbered.checkpoint(eager=True)
+    counts = sorted((r["_part"], r["n"]) for r in
+                    numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect())
+    offsets, total = [], 0
+    for part, n in counts:
+        offsets += [F.lit(part), F.lit(total)]
+        total += n
+    if total >= 2**31:
+        raise ValueError(f"{total} distinct values do not fit 32-bit ids")
+    offset = F.element_at(F.create_map(*offsets), F.col("_part")) if offsets else F.lit(0)
+    within = F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33)
+    return numbered.select(column, (offset + within).cast("int").alias(id_column))

@@ -20,8 +20,8 @@ from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from salesmart.operators.ids import dense_ids
 from salesmart.functions.time import hours_between, month_start, months_between_starts, whole_days
 from salesmart.plans import star
 from salesmart.plans.sales_analysis import seller_states
@@ -217,19 +217,6 @@ def monthly_revenue_forecast_from(wide: DataFrame, horizon: int = 3) -> DataFram
 
 # Recommendations -----------------------------------------------------------------
 
-def dense_ids(values: DataFrame, column: str, id_column: str) -> DataFrame:
-    """Number the distinct values 0..n-1 without collecting them.
-
-    ``zipWithIndex`` counts rows per partition in one pass and numbers
-    them in a second; only the per-partition counts reach the driver.
-    """
-    distinct = values.select(column).distinct()
-    schema = T.StructType([T.StructField(column, distinct.schema[column].dataType),
-                           T.StructField(id_column, T.IntegerType())])
-    numbered = distinct.rdd.zipWithIndex().map(lambda pair: (pair[0][0], int(pair[1])))
-    return values.sparkSession.createDataFrame(numbered, schema)
-
-
 def product_recommendations_from(wide: DataFrame, k: int = 10, rank: int = 16) -> DataFrame:
     """Ten products per person from implicit-feedback ALS on purchase counts."""
     bought = (wide.filter(F.col("customer_unique_id").isNotNull())

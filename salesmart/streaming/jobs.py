@@ -32,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.functions.text import LOOSE_COLLATION, is_delivered, loose_key
 from salesmart.functions.time import whole_days
-from salesmart.session import new_scratch_path
+from salesmart.session import checkpoint_dir, new_scratch_path
 from salesmart.sources.specs import SPECS
 from salesmart.sources.tables import read_table
 
@@ -98,15 +98,27 @@ def merge_spellings(counts: DataFrame, collation: str = LOOSE_COLLATION) -> Data
         F.max("order_status").alias("order_status"), F.sum("n").alias("n")).select("order_status", "n")
 
 
-def hourly_revenue(lines: DataFrame, order_headers: DataFrame) -> DataFrame:
+def purchase_times(order_headers: DataFrame) -> DataFrame:
+    """One (order id, purchase time) row per order with a known purchase time.
+
+    Rows sharing an order id are copies, so one per order is kept and a
+    line matches at most once.  The result is checkpointed, so every
+    micro-batch joins against this compact table instead of deduplicating
+    the raw orders again.
+    """
+    checkpoint_dir(order_headers.sparkSession)
+    return (order_headers.select("order_id", "order_purchase_timestamp")
+            .filter(F.col("order_purchase_timestamp").isNotNull())
+            .dropDuplicates(["order_id"])
+            .checkpoint(eager=True))
+
+
+def hourly_revenue(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Lines and revenue per hour of their order's purchase time.
 
-    The orders are a static table; rows sharing an order id are copies,
-    so one row per order is kept and every line matches at most once.
+    ``orders`` is a static table of one purchase time per order (see
+    ``purchase_times``).
     """
-    orders = (order_headers.select("order_id", "order_purchase_timestamp")
-              .filter(F.col("order_purchase_timestamp").isNotNull())
-              .dropDuplicates(["order_id"]))
     matched = lines.join(orders, "order_id")
     return matched.groupBy(F.window("order_purchase_timestamp", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("n_lines"), F.sum("price").alias("revenue"))
@@ -162,7 +174,8 @@ def hourly_line_revenue(spark: SparkSession, source: str, order_headers: DataFra
                         checkpoint: str | None = None, target: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     checkpoint, target = _paths(spark, "hourly-revenue", checkpoint, target)
-    stream = hourly_revenue(arriving(spark, source, "order_items", glob, None, max_files_per_trigger), order_headers)
+    stream = hourly_revenue(arriving(spark, source, "order_items", glob, None, max_files_per_trigger),
+                            purchase_times(order_headers))
     run(stream.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       "n_lines", "revenue")
         .writeStream.foreachBatch(change_log_writer(target)).option("checkpointLocation", checkpoint)
