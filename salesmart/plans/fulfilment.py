@@ -158,6 +158,18 @@ def review_response_time_from(order_reviews: DataFrame) -> DataFrame:
     )
 
 
+def delivery_estimate_accuracy_by_route_from(wide: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Per seller state and buyer state: how far deliveries land from their estimate."""
+    d = F.col("days_vs_estimated")
+    routed = wide.filter(d.isNotNull()).join(seller_states(sellers), "seller_id", "left")
+    return routed.groupBy("seller_state", "customer_state").agg(
+        F.count(F.lit(1)).alias("rows_known"),
+        M.exact_mean(d).alias("mean_days_vs_estimated"),
+        F.stddev_samp(d).alias("stddev_days_vs_estimated"),
+        M.share_of_known(d > 0).alias("late_share"),
+    )
+
+
 # Queries over a folder of marketplace tables ---------------------------------
 
 def order_stage_funnel(spark: SparkSession, folder: str) -> DataFrame:
@@ -204,6 +216,11 @@ def review_response_time(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
+def delivery_estimate_accuracy_by_route(spark: SparkSession, folder: str) -> DataFrame:
+    """Spread of delivery against the estimate per seller state and buyer state."""
+    t = Marketplace(spark, folder)
+    return delivery_estimate_accuracy_by_route_from(star.sales_wide_from(t), t.sellers)
+
 # Reference SQL (DuckDB dialect) over the raw tables, stating each result
 # independently of the Spark plan; the test suite compares the two.
 
@@ -288,3 +305,12 @@ SELECT CAST(date_trunc('month', review_creation_date) AS DATE) AS month, count(*
          / count(*) AS share_within_day
 FROM d GROUP BY 1
 """
+
+DELIVERY_ESTIMATE_ACCURACY_BY_ROUTE_SQL = f"""
+WITH s AS (SELECT seller_id, min(seller_state) AS seller_state FROM sellers GROUP BY seller_id)
+SELECT s.seller_state, w.customer_state, count(*) AS rows_known,
+       CAST(sum(w.days_vs_estimated) AS DOUBLE) / count(*) AS mean_days_vs_estimated,
+       stddev_samp(w.days_vs_estimated) AS stddev_days_vs_estimated,
+       CAST(count(*) FILTER (WHERE w.days_vs_estimated > 0) AS DOUBLE) / count(*) AS late_share
+FROM {_W} LEFT JOIN s USING (seller_id) WHERE w.days_vs_estimated IS NOT NULL GROUP BY 1, 2
+"""

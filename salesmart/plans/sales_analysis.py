@@ -207,6 +207,40 @@ def category_pair_baskets_from(wide: DataFrame, k: int = 20) -> DataFrame:
     return top_k(counts, k, F.desc("n_orders"), F.asc("category_a"), F.asc("category_b"))
 
 
+def freight_share_by_category_from(wide: DataFrame) -> DataFrame:
+    """Per English category and purchase month: revenue, freight and freight's share of both."""
+    dated = wide.filter(F.col("order_purchase_timestamp").isNotNull())
+    revenue, freight = F.sum("item_price"), F.sum("item_freight")
+    return dated.groupBy("category_en", month_start("order_purchase_timestamp").alias("month")).agg(
+        revenue.alias("revenue"),
+        freight.alias("freight"),
+        F.try_divide(freight.cast("double"), (revenue + freight).cast("double")).alias("freight_share"),
+    )
+
+
+def seller_activity_cohorts_from(wide: DataFrame) -> DataFrame:
+    """Sellers grouped by month of first sale, and how many still sell in each later month.
+
+    As for buyers, the window runs over distinct (seller, month) pairs, at
+    most one row per calendar month of a seller.
+    """
+    pairs = (
+        wide.filter(F.col("order_purchase_timestamp").isNotNull())
+        .select("seller_id", month_start("order_purchase_timestamp").alias("month"))
+        .distinct()
+        .withColumn("first_month", F.min("month").over(Window.partitionBy("seller_id")))
+    )
+    active = pairs.groupBy(
+        F.col("first_month").alias("cohort_month"),
+        months_between_starts("month", "first_month").alias("months_since"),
+    ).agg(F.count(F.lit(1)).alias("active_sellers"))
+    sizes = active.filter(F.col("months_since") == 0).select(
+        "cohort_month", F.col("active_sellers").alias("cohort_size"))
+    return active.join(sizes, "cohort_month").select(
+        "cohort_month", "months_since", "cohort_size", "active_sellers",
+        (F.col("active_sellers").cast("double") / F.col("cohort_size")).alias("share_active"))
+
+
 # Queries over a folder of marketplace tables ---------------------------------
 
 def seller_scorecard(spark: SparkSession, folder: str) -> DataFrame:
@@ -266,6 +300,15 @@ def category_pair_baskets(spark: SparkSession, folder: str) -> DataFrame:
     return category_pair_baskets_from(star.sales_wide(spark, folder))
 
 
+def freight_share_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Freight against revenue per English category and month."""
+    return freight_share_by_category_from(star.sales_wide(spark, folder))
+
+
+def seller_activity_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Seller cohorts by month of first sale and their later activity."""
+    return seller_activity_cohorts_from(star.sales_wide(spark, folder))
+
 # Reference SQL (DuckDB dialect) over the raw tables, stating each result
 # independently of the Spark plan; the test suite compares the two.
 
@@ -382,3 +425,25 @@ SELECT a.category_en AS category_a, b.category_en AS category_b, count(*) AS n_o
 FROM c a JOIN c b ON a.order_id = b.order_id AND a.category_en < b.category_en
 GROUP BY 1, 2 ORDER BY n_orders DESC, category_a, category_b LIMIT 20
 """
+
+FREIGHT_SHARE_BY_CATEGORY_SQL = f"""
+SELECT category_en, CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS month,
+       CAST(sum(item_price) AS DECIMAL(22,2)) AS revenue, CAST(sum(item_freight) AS DECIMAL(22,2)) AS freight,
+       CAST(sum(item_freight) AS DOUBLE) / nullif(CAST(sum(item_price) + sum(item_freight) AS DOUBLE), 0)
+         AS freight_share
+FROM {_W} WHERE order_purchase_timestamp IS NOT NULL GROUP BY 1, 2
+"""
+
+SELLER_ACTIVITY_COHORTS_SQL = f"""
+WITH pm AS (SELECT DISTINCT seller_id, CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS month
+            FROM {_W} WHERE order_purchase_timestamp IS NOT NULL),
+f AS (SELECT seller_id, min(month) AS cohort_month FROM pm GROUP BY seller_id),
+a AS (SELECT f.cohort_month,
+             CAST((year(pm.month) - year(f.cohort_month)) * 12 + month(pm.month) - month(f.cohort_month) AS INTEGER)
+               AS months_since, count(*) AS active_sellers
+      FROM pm JOIN f USING (seller_id) GROUP BY 1, 2),
+z AS (SELECT cohort_month, count(*) AS cohort_size FROM f GROUP BY 1)
+SELECT a.cohort_month, a.months_since, z.cohort_size, a.active_sellers,
+       CAST(a.active_sellers AS DOUBLE) / z.cohort_size AS share_active
+FROM a JOIN z USING (cohort_month)
+"""
