@@ -67,16 +67,20 @@ def orphan_key_audit_from(t: Marketplace) -> DataFrame:
 
 
 def duplicate_rows(df: DataFrame, table_name: str) -> DataFrame:
-    """Rows, distinct whole rows, and first-column values in several distinct rows."""
+    """Rows, distinct whole rows, and first-column values in several distinct rows.
+
+    One pass: rows are grouped by all columns with their multiplicity
+    (nulls equal to nulls), then by the first column.
+    """
     first = df.columns[0]
-    per_key = df.distinct().groupBy(first).agg(F.count(F.lit(1)).alias("_rows"))
-    distinct_stats = per_key.agg(
-        F.coalesce(F.sum("_rows"), F.lit(0)).alias("n_distinct_rows"),
-        F.count_if(F.col("_rows") > 1).alias("repeated_keys"),
+    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    per_key = per_row.groupBy(first).agg(F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_distinct"))
+    return per_key.agg(
+        F.lit(table_name).alias("table_name"),
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("n_rows"),
+        F.coalesce(F.sum("_distinct"), F.lit(0)).cast("long").alias("n_distinct_rows"),
+        F.count_if(F.col("_distinct") > 1).alias("repeated_keys"),
     )
-    total = df.select(F.count(F.lit(1))).scalar()
-    return distinct_stats.select(F.lit(table_name).alias("table_name"), total.alias("n_rows"),
-                                 "n_distinct_rows", "repeated_keys")
 
 
 def duplicate_row_audit_from(t: Marketplace, tables: list[str] | None = None) -> DataFrame:

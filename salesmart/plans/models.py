@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from salesmart.operators.ids import dense_ids
 from salesmart.functions.time import hours_between, month_start, months_between_starts, whole_days
 from salesmart.plans import star
-from salesmart.plans.sales_analysis import seller_states
+from salesmart.plans.sales_analysis import person_activity, seller_states
 from salesmart.sources.tables import Marketplace
 
 SEED = 7
@@ -41,13 +41,7 @@ def split_of(key: str, test_share: float = TEST_SHARE) -> F.Column:
 
 def buyer_features(wide: DataFrame) -> DataFrame:
     """Recency (days before the fact's last purchase), orders and spend per person."""
-    dated = wide.filter(F.col("customer_unique_id").isNotNull() & F.col("order_purchase_timestamp").isNotNull())
-    last_time = wide.select(F.max("order_purchase_timestamp")).scalar()
-    return dated.groupBy("customer_unique_id").agg(
-        F.max("order_purchase_timestamp").alias("_last"),
-        F.count_distinct("order_id").alias("frequency"),
-        F.sum("item_price").alias("monetary"),
-    ).select("customer_unique_id", whole_days("_last", last_time).alias("recency_days"), "frequency", "monetary")
+    return person_activity(wide)
 
 
 def customer_segments_from(wide: DataFrame, k: int = 4) -> DataFrame:

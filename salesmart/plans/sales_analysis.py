@@ -133,6 +133,26 @@ def cohort_retention_matrix_from(wide: DataFrame) -> DataFrame:
     )
 
 
+def person_activity(wide: DataFrame) -> DataFrame:
+    """Recency, frequency and spend per person, checkpointed.
+
+    One aggregation over dated fact rows, grouped by person with the rows
+    of unknown people kept as one group, so the fact's last purchase time
+    comes from the same pass.  The result is checkpointed to the shared
+    checkpoint folder because rankings and joins reread it.
+    """
+    dated = wide.filter(F.col("order_purchase_timestamp").isNotNull())
+    checkpoint_dir(wide.sparkSession)
+    per_person = dated.groupBy("customer_unique_id").agg(
+        F.max("order_purchase_timestamp").alias("_last"),
+        M.order_count().alias("frequency"),
+        M.revenue().alias("monetary"),
+    ).checkpoint(eager=True)
+    last_time = per_person.select(F.max("_last")).scalar()
+    return per_person.filter(F.col("customer_unique_id").isNotNull()).select(
+        "customer_unique_id", whole_days("_last", last_time).alias("recency_days"), "frequency", "monetary")
+
+
 def customer_rfm_from(wide: DataFrame) -> DataFrame:
     """Recency, frequency and spend per person with 1-5 scores.
 
@@ -141,17 +161,7 @@ def customer_rfm_from(wide: DataFrame) -> DataFrame:
     descending, so the most recent buyers score 5.  Ranks come from the
     distributed ``value_ranks`` operator, never from a whole-table window.
     """
-    dated = wide.filter(F.col("customer_unique_id").isNotNull() & F.col("order_purchase_timestamp").isNotNull())
-    last_time = wide.select(F.max("order_purchase_timestamp")).scalar()
-    people = dated.groupBy("customer_unique_id").agg(
-        F.max("order_purchase_timestamp").alias("_last"),
-        M.order_count().alias("frequency"),
-        M.revenue().alias("monetary"),
-    ).select("customer_unique_id", whole_days("_last", last_time).alias("recency_days"), "frequency", "monetary")
-    # Three rankings and the final join reread the per-person table: write it
-    # once to the shared checkpoint folder instead of rebuilding the fact.
-    checkpoint_dir(people.sparkSession)
-    people = people.checkpoint(eager=True)
+    people = person_activity(wide)
 
     def scored(frame: DataFrame, column: str, ascending: bool, name: str) -> DataFrame:
         ranks = value_ranks(frame, column, ascending).select(column, quintile_score().alias(name))
