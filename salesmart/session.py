@@ -62,9 +62,10 @@ def build_session(
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by the cluster.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only when neither is set, as in a local test session, a fresh private
-    folder is created and registered as the checkpoint folder.
+    Reads the context's checkpoint folder or ``spark.checkpoint.dir``.
+    Only a local session (tests, a laptop) without one gets a fresh
+    private folder; on a cluster a missing setting is an error, because
+    a machine-local folder would not survive losing that machine.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -72,6 +73,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         configured = tempfile.mkdtemp(prefix="salesmart-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
