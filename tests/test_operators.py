@@ -119,3 +119,48 @@ def test_dense_ids_number_each_value_once(spark):
     ids = dense_ids(df, "k", "i").collect()
     assert sorted(r.i for r in ids) == list(range(1234))
     assert len({r.k for r in ids}) == 1234
+
+
+def test_hot_product_partition_is_split(spark):
+    """One product on 90% of lines: adaptive execution splits its join partition."""
+    from salesmart.sources.specs import SPECS
+    from salesmart.sources.tables import Marketplace
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        items = spark.range(20000, numPartitions=8).select(
+            F.concat(F.lit("o"), (F.col("id") % 5000).cast("string")).alias("order_id"),
+            (F.col("id") % 7).cast("int").alias("order_item_id"),
+            F.when(F.col("id") % 10 < 9, F.lit("hot")).otherwise(F.concat(F.lit("p"), (F.col("id") % 997).cast("string")))
+            .alias("product_id"),
+            F.lit("s1").alias("seller_id"), F.lit(None).cast("timestamp_ntz").alias("shipping_limit_date"),
+            F.lit(10).cast("decimal(12,2)").alias("price"), F.lit(1).cast("decimal(12,2)").alias("freight_value"))
+        products = spark.range(1000).select(
+            F.when(F.col("id") == 0, F.lit("hot")).otherwise(F.concat(F.lit("p"), F.col("id").cast("string")))
+            .alias("product_id"), F.lit("livros").alias("product_category_name"))
+        products = products.select([F.col(c) for c in products.columns] + [
+            F.lit(None).cast("int").alias(c) for c in SPECS["products"].columns[2:]])
+        empty = {n: spark.createDataFrame([], SPECS[n].schema)
+                 for n in ("order_headers", "order_reviews", "customers", "category_translation")}
+        t = Marketplace(spark, tables={"order_items": items, "products": products, **empty})
+        from salesmart.plans.star import join_products, product_lookup
+        joined = join_products(items.select("order_id", "product_id"), product_lookup(t.products, t.category_translation))
+        assert len(joined.collect()) == 20000
+        plan = _plan(joined)
+        assert "isFinalPlan=true" in plan and "skew=true" in plan, plan
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
