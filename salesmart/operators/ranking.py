@@ -27,17 +27,39 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKETS = 256
 
 
+def cut_points(df: DataFrame, columns: list[str], buckets: int = DEFAULT_BUCKETS) -> dict[str, list[float]]:
+    """Approximate quantile cut points of several numeric columns in one pass.
+
+    Quantiles are taken over rows, so a value held by many rows gets
+    several equal cuts, which ``value_ranks`` merges; its buckets stay
+    balanced in rows.
+    """
+    if buckets <= 1:
+        return {c: [] for c in columns}
+    probabilities = [i / buckets for i in range(1, buckets)]
+    doubles = df.select([F.col(c).cast("double").alias(c) for c in columns])
+    found = doubles.approxQuantile(columns, probabilities, 1.0 / (4 * buckets))
+    return dict(zip(columns, found))
+
+
 def value_ranks(df: DataFrame, column: str, ascending: bool = True,
-                buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                buckets: int = DEFAULT_BUCKETS, cuts: list[float] | None = None) -> DataFrame:
     """Per distinct non-null value of ``column``: ``rank`` (ties share the
-    lowest rank, as SQL ``rank()``) and ``total`` (rows with a value)."""
+    lowest rank, as SQL ``rank()``) and ``total`` (rows with a value).
+
+    ``cuts`` are ascending cut points of the column's values (see
+    ``cut_points``); without them they are found on the distinct values.
+    """
     v = F.col(column)
     hist = df.filter(v.isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
     order_value = v.cast("double") if ascending else -v.cast("double")
     hist = hist.withColumn("_ord", order_value)
 
-    probabilities = [i / buckets for i in range(1, buckets)]
-    cuts = hist.approxQuantile("_ord", probabilities, 1.0 / (4 * buckets)) if buckets > 1 else []
+    if cuts is None:
+        probabilities = [i / buckets for i in range(1, buckets)]
+        cuts = hist.approxQuantile("_ord", probabilities, 1.0 / (4 * buckets)) if buckets > 1 else []
+    elif not ascending:
+        cuts = [-c for c in cuts]
     inner = sorted(set(c for c in cuts if c == c and abs(c) != float("inf")))
     if inner:
         splits = [float("-inf")] + inner + [float("inf")]

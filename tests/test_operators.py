@@ -164,3 +164,15 @@ def test_hot_product_partition_is_split(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_value_ranks_with_row_quantile_cuts(spark):
+    from salesmart.operators.ranking import cut_points
+    rng = random.Random(5)
+    values = [rng.choice([1, 1, 1, 1, 2, 3]) for _ in range(2000)] + [rng.uniform(0, 100) for _ in range(500)]
+    df = spark.createDataFrame([(float(v),) for v in values], "v double")
+    cuts = cut_points(df, ["v"], 16)["v"]
+    for ascending in (True, False):
+        got = {r.v: r.rank for r in value_ranks(df, "v", ascending, cuts=cuts).collect()}
+        for v, rank in got.items():
+            assert rank == 1 + sum(1 for u in values if (u < v if ascending else u > v))
