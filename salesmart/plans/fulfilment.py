@@ -170,6 +170,22 @@ def delivery_estimate_accuracy_by_route_from(wide: DataFrame, sellers: DataFrame
     )
 
 
+def seller_lead_time_by_category_from(wide: DataFrame) -> DataFrame:
+    """Per English category: hours from payment approval to carrier hand-off.
+
+    Over fact rows with both times known; negative lags (hand-off recorded
+    before approval) are kept.
+    """
+    known = wide.filter(F.col("order_approved_at").isNotNull() & F.col("order_delivered_carrier_date").isNotNull())
+    lag = seconds_between("order_approved_at", "order_delivered_carrier_date")
+    return known.groupBy("category_en").agg(
+        F.count(F.lit(1)).alias("fact_rows"),
+        (F.sum(lag).cast("double") / F.count(lag) / F.lit(3600.0)).alias("mean_hours"),
+        (F.max(lag).cast("double") / F.lit(3600.0)).alias("max_hours"),
+        M.share_of_known(lag > 48 * 3600).alias("share_over_two_days"),
+    )
+
+
 # Queries over a folder of marketplace tables ---------------------------------
 
 def order_stage_funnel(spark: SparkSession, folder: str) -> DataFrame:
@@ -221,6 +237,10 @@ def delivery_estimate_accuracy_by_route(spark: SparkSession, folder: str) -> Dat
     t = Marketplace(spark, folder)
     return delivery_estimate_accuracy_by_route_from(star.sales_wide_from(t), t.sellers)
 
+def seller_lead_time_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours from approval to carrier hand-off per English category."""
+    return seller_lead_time_by_category_from(star.sales_wide(spark, folder))
+
 # Reference SQL (DuckDB dialect) over the raw tables, stating each result
 # independently of the Spark plan; the test suite compares the two.
 
@@ -314,3 +334,12 @@ SELECT s.seller_state, w.customer_state, count(*) AS rows_known,
        CAST(count(*) FILTER (WHERE w.days_vs_estimated > 0) AS DOUBLE) / count(*) AS late_share
 FROM {_W} LEFT JOIN s USING (seller_id) WHERE w.days_vs_estimated IS NOT NULL GROUP BY 1, 2
 """
+
+SELLER_LEAD_TIME_BY_CATEGORY_SQL = f"""
+WITH k AS (SELECT category_en, epoch(order_delivered_carrier_date) - epoch(order_approved_at) AS lag
+           FROM {_W} WHERE order_approved_at IS NOT NULL AND order_delivered_carrier_date IS NOT NULL)
+SELECT category_en, count(*) AS fact_rows, sum(lag) / count(*) / 3600.0 AS mean_hours,
+       max(lag) / 3600.0 AS max_hours,
+       CAST(count(*) FILTER (WHERE lag > 172800) AS DOUBLE) / count(*) AS share_over_two_days
+FROM k GROUP BY category_en
+"""

@@ -253,6 +253,37 @@ def seller_activity_cohorts_from(wide: DataFrame) -> DataFrame:
         (F.col("active_sellers").cast("double") / F.col("cohort_size")).alias("share_active"))
 
 
+# Upper bounds of the order value bands, in reais; the last band is open.
+VALUE_BANDS = [(50, "under_50"), (100, "50_to_100"), (200, "100_to_200"), (500, "200_to_500")]
+TOP_BAND = "500_plus"
+
+
+def basket_value_bands_from(wide: DataFrame) -> DataFrame:
+    """Orders by total value band, with their revenue share and review score.
+
+    Each line is counted once per order here (the review fan-out of the
+    fact is folded back), so an order's value is the sum of its lines'
+    prices.
+    """
+    lines = wide.groupBy("order_id", "order_item_id").agg(
+        F.max("item_price").alias("price"), F.sum("review_score").alias("_s"), F.count("review_score").alias("_n"))
+    orders = lines.groupBy("order_id").agg(
+        F.sum("price").alias("value"), F.sum("_s").alias("_s"), F.sum("_n").alias("_n"))
+    band = F.lit(TOP_BAND)
+    for bound, name in reversed(VALUE_BANDS):
+        band = F.when(F.col("value") < bound, F.lit(name)).otherwise(band)
+    banded = orders.withColumn("band", band).groupBy("band").agg(
+        F.count(F.lit(1)).alias("n_orders"),
+        F.sum("value").cast("decimal(22,2)").alias("revenue"),
+        F.try_divide(F.sum("_s").cast("double"), F.sum("_n")).alias("average_review_score"),
+    )
+    # One row per band, five at most: a whole-table window is cheap here.
+    total = F.sum("revenue").over(Window.partitionBy())
+    return banded.select("band", "n_orders", "revenue",
+                         F.try_divide(F.col("revenue").cast("double"), total.cast("double")).alias("revenue_share"),
+                         "average_review_score")
+
+
 # Queries over a folder of marketplace tables ---------------------------------
 
 def seller_scorecard(spark: SparkSession, folder: str) -> DataFrame:
@@ -321,6 +352,10 @@ def seller_activity_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     """Seller cohorts by month of first sale and their later activity."""
     return seller_activity_cohorts_from(star.sales_wide(spark, folder))
 
+def basket_value_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders by value band with revenue share and review score."""
+    return basket_value_bands_from(star.sales_wide(spark, folder))
+
 # Reference SQL (DuckDB dialect) over the raw tables, stating each result
 # independently of the Spark plan; the test suite compares the two.
 
@@ -459,3 +494,17 @@ SELECT a.cohort_month, a.months_since, z.cohort_size, a.active_sellers,
        CAST(a.active_sellers AS DOUBLE) / z.cohort_size AS share_active
 FROM a JOIN z USING (cohort_month)
 """
+
+BASKET_VALUE_BANDS_SQL = f"""
+WITH l AS (SELECT order_id, order_item_id, max(item_price) AS price, sum(review_score) AS s,
+                  count(review_score) AS n FROM {_W} GROUP BY 1, 2),
+o AS (SELECT order_id, sum(price) AS value, sum(s) AS s, sum(n) AS n FROM l GROUP BY 1),
+b AS (SELECT CASE WHEN value < 50 THEN 'under_50' WHEN value < 100 THEN '50_to_100'
+                  WHEN value < 200 THEN '100_to_200' WHEN value < 500 THEN '200_to_500' ELSE '500_plus' END AS band,
+             count(*) AS n_orders, CAST(sum(value) AS DECIMAL(22,2)) AS revenue,
+             CAST(sum(s) AS DOUBLE) / nullif(sum(n), 0) AS average_review_score
+      FROM o GROUP BY 1)
+SELECT band, n_orders, revenue, CAST(revenue AS DOUBLE) / CAST(sum(revenue) OVER () AS DOUBLE) AS revenue_share,
+       average_review_score
+FROM b
+"""
