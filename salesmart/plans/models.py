@@ -25,12 +25,24 @@ from salesmart.operators.ids import dense_ids
 from salesmart.functions.time import hours_between, month_start, months_between_starts, whole_days
 from salesmart.plans import star
 from salesmart.plans.sales_analysis import person_activity, seller_states
+from salesmart.session import checkpoint_dir
 from salesmart.sources.tables import Marketplace
 
 SEED = 7
 TEST_SHARE = 0.2
 
 
+def _materialised(features: DataFrame) -> DataFrame:
+    """Write a feature table to the shared checkpoint folder once.
+
+    Fitting scans its input several times (index fitting, estimator
+    passes, scoring); reading the checkpoint avoids rerunning the fact's
+    joins for each scan.
+    """
+    checkpoint_dir(features.sparkSession)
+    return features.checkpoint(eager=True)
+
+
 def split_of(key: str, test_share: float = TEST_SHARE) -> F.Column:
     """'test' for about ``test_share`` of keys, chosen by hash; else 'train'."""
     bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(1000))
@@ -98,6 +110,7 @@ def review_score_model_from(wide: DataFrame) -> DataFrame:
         "late_pos": F.greatest(F.col("days_vs_estimated"), F.lit(0)).cast("double"),
         "span_d": F.col("days_to_deliver").cast("double"),
     }).fillna({"freight": 0.0, "freight_share": 0.0})
+    orders = _materialised(orders)
     pipeline = Pipeline(stages=[
         StringIndexer(inputCol="category_en", outputCol="_category", handleInvalid="keep"),
         OneHotEncoder(inputCols=["_category"], outputCols=["_category_vec"], handleInvalid="keep"),
@@ -145,7 +158,7 @@ def late_delivery_model_from(wide: DataFrame, sellers: DataFrame) -> DataFrame:
     towards the overall rate), so the feature is one number however many
     sellers there are.  Returns every order with its split and probability.
     """
-    orders = late_order_features(wide, sellers)
+    orders = _materialised(late_order_features(wide, sellers))
     train = orders.filter(F.col("split") == "train")
     prior = train.agg(F.avg("late")).scalar()
     seller_rate = train.groupBy("seller_id").agg(F.sum("late").alias("_late"), F.count(F.lit(1)).alias("_n"))
