@@ -108,7 +108,11 @@ def buyer_months(wide: DataFrame) -> DataFrame:
     """Distinct (person, month of purchase) pairs with the person's first month.
 
     The window partitions by person over distinct pairs, so a partition
-    holds at most one row per calendar month of that person.
+    holds at most one row per calendar month of that person.  The pairs
+    are made distinct by a partial aggregation before the first shuffle,
+    so even a person with a large share of all rows sends at most one row
+    per month from each partition; shuffling by person first would send
+    all of that person's rows to one task.
     """
     pairs = (
         wide.filter(F.col("customer_unique_id").isNotNull() & F.col("order_purchase_timestamp").isNotNull())
