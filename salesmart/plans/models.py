@@ -21,8 +21,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.functions.time import hours_between, month_start, months_between_starts
 from salesmart.operators.ids import dense_ids
-from salesmart.functions.time import hours_between, month_start, months_between_starts, whole_days
 from salesmart.plans import star
 from salesmart.plans.sales_analysis import person_activity, seller_states
 from salesmart.session import checkpoint_dir

@@ -6,7 +6,6 @@ import random
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from salesmart.functions.time import whole_days
 from salesmart.operators.ranking import quintile_score, value_ranks
