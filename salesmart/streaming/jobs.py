@@ -25,7 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -62,10 +62,16 @@ def change_log_writer(target: str) -> Callable[[DataFrame, int], None]:
 
 
 def current_state(spark: SparkSession, target: str, keys: list[str]) -> DataFrame:
-    """Each group's row from the newest batch that changed it."""
+    """Each group's row from the newest batch that changed it.
+
+    An aggregation (``max_by`` on the batch id) rather than a window, so a
+    group that changes in every micro-batch is reduced per partition
+    before the shuffle instead of sorting its whole history in one task.
+    """
     log = spark.read.parquet(target)
-    newest = Window.partitionBy(*keys).orderBy(F.desc(BATCH))
-    return log.withColumn("_r", F.row_number().over(newest)).filter(F.col("_r") == 1).drop("_r", BATCH)
+    values = [c for c in log.columns if c not in keys and c != BATCH]
+    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_row"))
+    return newest.select(*keys, *[F.col("_row")[c].alias(c) for c in values])
 
 
 def run(query: StreamingQuery) -> None:
