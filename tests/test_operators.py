@@ -175,3 +175,17 @@ def test_value_ranks_with_row_quantile_cuts(spark):
         got = {r.v: r.rank for r in value_ranks(df, "v", ascending, cuts=cuts).collect()}
         for v, rank in got.items():
             assert rank == 1 + sum(1 for u in values if (u < v if ascending else u > v))
+
+
+def test_results_do_not_depend_on_the_session_zone(spark, sf001):
+    from salesmart.plans import fulfilment
+    from tests.conftest import as_bag
+    queries = [star.sales_wide, star.dim_date, dashboard.monthly_kpis, fulfilment.approval_lag_by_month,
+               fulfilment.review_response_time, checks.run_star_checks]
+    utc = [as_bag(q(spark, sf001).collect()) for q in queries]
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        local = [as_bag(q(spark, sf001).collect()) for q in queries]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert local == utc
