@@ -31,6 +31,11 @@ from salesmart.sources.tables import Marketplace
 SEED = 7
 TEST_SHARE = 0.2
 
+# Result schemas, used as they are when there is nothing to fit.
+SEGMENTS_SCHEMA = ("customer_unique_id string, segment int, recency_days bigint, frequency bigint, "
+                   "monetary decimal(22,2), scaled_features array<double>")
+RECOMMENDATIONS_SCHEMA = "customer_unique_id string, product_id string, rank int, score float"
+
 
 def _materialised(features: DataFrame) -> DataFrame:
     """Write a feature table to the shared checkpoint folder once.
@@ -68,6 +73,8 @@ def customer_segments_from(wide: DataFrame, k: int = 4) -> DataFrame:
         StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
         KMeans(featuresCol="features", predictionCol="segment", k=k, seed=SEED),
     ])
+    if people.isEmpty():
+        return people.sparkSession.createDataFrame([], SEGMENTS_SCHEMA)
     model = pipeline.fit(people)
     scored = model.transform(people)
     return scored.select(
@@ -120,10 +127,12 @@ def review_score_model_from(wide: DataFrame) -> DataFrame:
         LinearRegression(featuresCol="features", labelCol="review_score", predictionCol="predicted_score",
                          regParam=0.3, elasticNetParam=0.0),
     ])
-    model = pipeline.fit(orders.filter(F.col("split") == "train"))
-    return model.transform(orders).select(
-        "order_id", "split", "days_vs_estimated", "n_lines", "freight", "category_en",
-        "review_score", "predicted_score")
+    columns = ["order_id", "split", "days_vs_estimated", "n_lines", "freight", "category_en", "review_score"]
+    train = orders.filter(F.col("split") == "train")
+    if train.isEmpty():
+        return orders.select(*columns, F.lit(None).cast("double").alias("predicted_score"))
+    model = pipeline.fit(train)
+    return model.transform(orders).select(*columns, "predicted_score")
 
 
 # Late delivery model ----------------------------------------------------------
@@ -160,6 +169,9 @@ def late_delivery_model_from(wide: DataFrame, sellers: DataFrame) -> DataFrame:
     """
     orders = _materialised(late_order_features(wide, sellers))
     train = orders.filter(F.col("split") == "train")
+    if train.isEmpty():
+        return orders.select("order_id", "split", "route", "seller_id", "lead_days", "late",
+                             F.lit(None).cast("double").alias("probability_late"))
     prior = train.agg(F.avg("late")).scalar()
     seller_rate = train.groupBy("seller_id").agg(F.sum("late").alias("_late"), F.count(F.lit(1)).alias("_n"))
     seller_rate = seller_rate.select(
@@ -230,6 +242,8 @@ def product_recommendations_from(wide: DataFrame, k: int = 10, rank: int = 16) -
               .groupBy("customer_unique_id", "product_id")
               .agg(F.count_distinct("order_id").cast("float").alias("orders")))
     people = dense_ids(bought, "customer_unique_id", "person")
+    if people.isEmpty():
+        return bought.sparkSession.createDataFrame([], RECOMMENDATIONS_SCHEMA)
     products = dense_ids(bought, "product_id", "item")
     ratings = bought.join(people, "customer_unique_id").join(products, "product_id")
     als = ALS(userCol="person", itemCol="item", ratingCol="orders", implicitPrefs=True, rank=rank,

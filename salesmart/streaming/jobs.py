@@ -25,6 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,14 +62,24 @@ def change_log_writer(target: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def current_state(spark: SparkSession, target: str, keys: list[str]) -> DataFrame:
+def read_output(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
+    """Rows a job has committed to ``target``; empty while no batch has committed."""
+    try:
+        return spark.read.schema(schema).parquet(target)
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" not in str(error) and "UNABLE_TO_INFER_SCHEMA" not in str(error):
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def current_state(spark: SparkSession, target: str, keys: list[str], schema: T.StructType) -> DataFrame:
     """Each group's row from the newest batch that changed it.
 
     An aggregation (``max_by`` on the batch id) rather than a window, so a
     group that changes in every micro-batch is reduced per partition
     before the shuffle instead of sorting its whole history in one task.
     """
-    log = spark.read.parquet(target)
+    log = read_output(spark, target, T.StructType(schema.fields + [T.StructField(BATCH, T.LongType())]))
     values = [c for c in log.columns if c not in keys and c != BATCH]
     newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_row"))
     return newest.select(*keys, *[F.col("_row")[c].alias(c) for c in values])
@@ -164,7 +175,7 @@ def orders_to_table(spark: SparkSession, source: str, glob: str | None = None, c
     stream = deduplicated_orders(arriving(spark, source, "order_headers", glob, None, max_files_per_trigger))
     run(stream.writeStream.format("parquet").option("checkpointLocation", checkpoint)
         .outputMode("append").trigger(availableNow=True).start(target))
-    return spark.read.parquet(target)
+    return read_output(spark, target, stream.schema)
 
 
 def order_status_counts(spark: SparkSession, source: str, glob: str | None = None, checkpoint: str | None = None,
@@ -173,7 +184,7 @@ def order_status_counts(spark: SparkSession, source: str, glob: str | None = Non
     stream = spelling_counts(arriving(spark, source, "order_headers", glob, None, max_files_per_trigger))
     run(stream.writeStream.foreachBatch(change_log_writer(target)).option("checkpointLocation", checkpoint)
         .outputMode("update").trigger(availableNow=True).start())
-    return merge_spellings(current_state(spark, target, ["order_status"]))
+    return merge_spellings(current_state(spark, target, ["order_status"], stream.schema))
 
 
 def hourly_line_revenue(spark: SparkSession, source: str, order_headers: DataFrame, glob: str | None = None,
@@ -181,12 +192,12 @@ def hourly_line_revenue(spark: SparkSession, source: str, order_headers: DataFra
                         max_files_per_trigger: int | None = None) -> DataFrame:
     checkpoint, target = _paths(spark, "hourly-revenue", checkpoint, target)
     stream = hourly_revenue(arriving(spark, source, "order_items", glob, None, max_files_per_trigger),
-                            purchase_times(order_headers))
-    run(stream.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      "n_lines", "revenue")
-        .writeStream.foreachBatch(change_log_writer(target)).option("checkpointLocation", checkpoint)
+                            purchase_times(order_headers)).select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n_lines", "revenue")
+    run(stream.writeStream.foreachBatch(change_log_writer(target)).option("checkpointLocation", checkpoint)
         .outputMode("update").trigger(availableNow=True).start())
-    return current_state(spark, target, ["window_start"]).select("window_start", "window_end", "n_lines", "revenue")
+    return current_state(spark, target, ["window_start"], stream.schema).select(
+        "window_start", "window_end", "n_lines", "revenue")
 
 
 def late_alerts(spark: SparkSession, source: str, glob: str | None = None, checkpoint: str | None = None,
@@ -195,7 +206,7 @@ def late_alerts(spark: SparkSession, source: str, glob: str | None = None, check
     stream = late_delivery_alerts(arriving(spark, source, "order_headers", glob, None, max_files_per_trigger))
     run(stream.writeStream.format("parquet").option("checkpointLocation", checkpoint)
         .outputMode("append").trigger(availableNow=True).start(target))
-    return spark.read.parquet(target)
+    return read_output(spark, target, stream.schema)
 
 
 def daily_review_scores(spark: SparkSession, source: str, glob: str | None = None, checkpoint: str | None = None,
@@ -204,7 +215,7 @@ def daily_review_scores(spark: SparkSession, source: str, glob: str | None = Non
     stream = review_score_by_day(arriving(spark, source, "order_reviews", glob, None, max_files_per_trigger))
     run(stream.writeStream.foreachBatch(change_log_writer(target)).option("checkpointLocation", checkpoint)
         .outputMode("update").trigger(availableNow=True).start())
-    state = current_state(spark, target, ["review_date"])
+    state = current_state(spark, target, ["review_date"], stream.schema)
     return state.select("review_date", "n_reviews",
                         F.try_divide(F.col("_score_sum").cast("double"), F.col("_score_n")).alias("average_score"))
 

@@ -182,3 +182,18 @@ def test_empty_inputs(spark, empty):
     assert checks.top_categories_by_rows(spark, empty).count() == 0
     assert star.dim_date(spark, empty).count() == 0
     assert one(dashboard.refresh_sales_dashboard(spark, empty)) == (None, 0, None, None, None, None)
+
+
+def test_empty_inputs_for_models_streams_and_the_star_build(spark, empty):
+    import tempfile
+    from salesmart.plans import models, refresh, sales_analysis
+    from salesmart.streaming import jobs
+    assert models.customer_segments(spark, empty).count() == 0
+    assert models.review_score_model(spark, empty).count() == 0
+    assert models.late_delivery_model(spark, empty).count() == 0
+    assert models.product_recommendations(spark, empty).count() == 0
+    assert sales_analysis.customer_rfm(spark, empty).count() == 0
+    assert jobs.stream_orders_to_table(spark, empty).count() == 0
+    assert jobs.stream_order_status_counts(spark, empty).count() == 0
+    report = refresh.build_star_schema(spark, empty, tempfile.mkdtemp(prefix="star-"), "empty_star")
+    assert {r.object_name: r.row_count for r in report.collect()}["fact_sales"] == 0
