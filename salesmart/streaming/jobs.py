@@ -16,20 +16,21 @@ Two sink shapes are used:
   into a change log partitioned by batch id; a replayed batch overwrites
   only its own partition.  The current state is each group's newest row.
 
-``run`` drives a job until the source is drained (``availableNow``) and
-returns when done, which suits scheduled incremental runs; the same
-query definitions run continuously with another trigger.
+Each job is defined once (``*_job``) and then either drained
+(``drain``: process what has arrived and stop, for scheduled incremental
+runs) or started (``start``: keep running with a processing-time trigger).
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from salesmart.functions.text import LOOSE_COLLATION, is_delivered, loose_key
 from salesmart.functions.time import whole_days
@@ -162,64 +163,144 @@ def review_score_by_day(reviews: DataFrame) -> DataFrame:
     )
 
 
-# Jobs: start, drain, return the final state ----------------------------------------
+# Jobs: a defined stream and sink, then drained or started ---------------------------
+
+@dataclass(frozen=True)
+class StreamJob:
+    """A stream wired to its sink and checkpoint, not yet started."""
+
+    writer: DataStreamWriter
+    schema: T.StructType
+    checkpoint: str
+    target: str
+
+
+def drain(job: StreamJob) -> None:
+    """Process everything that has arrived, in micro-batches, then stop."""
+    run(job.writer.trigger(availableNow=True).start())
+
+
+def start(job: StreamJob, every: str = "1 minute") -> StreamingQuery:
+    """Keep the job running, starting a micro-batch every ``every``."""
+    return job.writer.trigger(processingTime=every).start()
+
 
 def _paths(spark: SparkSession, name: str, checkpoint: str | None, target: str | None) -> tuple[str, str]:
     base = None if checkpoint and target else new_scratch_path(spark, name)
     return checkpoint or f"{base}/checkpoint", target or f"{base}/table"
 
 
-def orders_to_table(spark: SparkSession, source: str, glob: str | None = None, checkpoint: str | None = None,
-                    target: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def _append_job(stream: DataFrame, checkpoint: str, target: str) -> StreamJob:
+    writer = (stream.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+              .option("path", target).outputMode("append"))
+    return StreamJob(writer, stream.schema, checkpoint, target)
+
+
+def _change_log_job(stream: DataFrame, checkpoint: str, target: str) -> StreamJob:
+    writer = (stream.writeStream.foreachBatch(change_log_writer(target))
+              .option("checkpointLocation", checkpoint).outputMode("update"))
+    return StreamJob(writer, stream.schema, checkpoint, target)
+
+
+def orders_to_table_job(spark: SparkSession, source: str, glob: str | None = None, checkpoint: str | None = None,
+                        target: str | None = None, max_files_per_trigger: int | None = None) -> StreamJob:
     checkpoint, target = _paths(spark, "orders-table", checkpoint, target)
     stream = deduplicated_orders(arriving(spark, source, "order_headers", glob, None, max_files_per_trigger))
-    run(stream.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-        .outputMode("append").trigger(availableNow=True).start(target))
-    return read_output(spark, target, stream.schema)
+    return _append_job(stream, checkpoint, target)
 
 
-def order_status_counts(spark: SparkSession, source: str, glob: str | None = None, checkpoint: str | None = None,
-                        target: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def order_status_counts_job(spark: SparkSession, source: str, glob: str | None = None,
+                            checkpoint: str | None = None, target: str | None = None,
+                            max_files_per_trigger: int | None = None) -> StreamJob:
     checkpoint, target = _paths(spark, "status-counts", checkpoint, target)
     stream = spelling_counts(arriving(spark, source, "order_headers", glob, None, max_files_per_trigger))
-    run(stream.writeStream.foreachBatch(change_log_writer(target)).option("checkpointLocation", checkpoint)
-        .outputMode("update").trigger(availableNow=True).start())
-    return merge_spellings(current_state(spark, target, ["order_status"], stream.schema))
+    return _change_log_job(stream, checkpoint, target)
 
 
-def hourly_line_revenue(spark: SparkSession, source: str, order_headers: DataFrame, glob: str | None = None,
-                        checkpoint: str | None = None, target: str | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+def hourly_line_revenue_job(spark: SparkSession, source: str, order_headers: DataFrame, glob: str | None = None,
+                            checkpoint: str | None = None, target: str | None = None,
+                            max_files_per_trigger: int | None = None) -> StreamJob:
     checkpoint, target = _paths(spark, "hourly-revenue", checkpoint, target)
     stream = hourly_revenue(arriving(spark, source, "order_items", glob, None, max_files_per_trigger),
                             purchase_times(order_headers)).select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n_lines", "revenue")
-    run(stream.writeStream.foreachBatch(change_log_writer(target)).option("checkpointLocation", checkpoint)
-        .outputMode("update").trigger(availableNow=True).start())
-    return current_state(spark, target, ["window_start"], stream.schema).select(
-        "window_start", "window_end", "n_lines", "revenue")
+    return _change_log_job(stream, checkpoint, target)
 
 
-def late_alerts(spark: SparkSession, source: str, glob: str | None = None, checkpoint: str | None = None,
-                target: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def late_alerts_job(spark: SparkSession, source: str, glob: str | None = None, checkpoint: str | None = None,
+                    target: str | None = None, max_files_per_trigger: int | None = None) -> StreamJob:
     checkpoint, target = _paths(spark, "late-alerts", checkpoint, target)
     stream = late_delivery_alerts(arriving(spark, source, "order_headers", glob, None, max_files_per_trigger))
-    run(stream.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-        .outputMode("append").trigger(availableNow=True).start(target))
-    return read_output(spark, target, stream.schema)
+    return _append_job(stream, checkpoint, target)
 
 
-def daily_review_scores(spark: SparkSession, source: str, glob: str | None = None, checkpoint: str | None = None,
-                        target: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def daily_review_scores_job(spark: SparkSession, source: str, glob: str | None = None,
+                            checkpoint: str | None = None, target: str | None = None,
+                            max_files_per_trigger: int | None = None) -> StreamJob:
     checkpoint, target = _paths(spark, "review-days", checkpoint, target)
     stream = review_score_by_day(arriving(spark, source, "order_reviews", glob, None, max_files_per_trigger))
-    run(stream.writeStream.foreachBatch(change_log_writer(target)).option("checkpointLocation", checkpoint)
-        .outputMode("update").trigger(availableNow=True).start())
-    state = current_state(spark, target, ["review_date"], stream.schema)
+    return _change_log_job(stream, checkpoint, target)
+
+
+# Final state of each job: the target table, or the change log's current state.
+
+def orders_table(spark: SparkSession, job: StreamJob) -> DataFrame:
+    return read_output(spark, job.target, job.schema)
+
+
+def status_counts_state(spark: SparkSession, job: StreamJob) -> DataFrame:
+    return merge_spellings(current_state(spark, job.target, ["order_status"], job.schema))
+
+
+def hourly_revenue_state(spark: SparkSession, job: StreamJob) -> DataFrame:
+    return current_state(spark, job.target, ["window_start"], job.schema).select(
+        "window_start", "window_end", "n_lines", "revenue")
+
+
+def review_scores_state(spark: SparkSession, job: StreamJob) -> DataFrame:
+    state = current_state(spark, job.target, ["review_date"], job.schema)
     return state.select("review_date", "n_reviews",
                         F.try_divide(F.col("_score_sum").cast("double"), F.col("_score_n")).alias("average_score"))
 
 
+# Drain a job and return its final state.
+
+def orders_to_table(spark: SparkSession, source: str, glob: str | None = None, checkpoint: str | None = None,
+                    target: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    job = orders_to_table_job(spark, source, glob, checkpoint, target, max_files_per_trigger)
+    drain(job)
+    return orders_table(spark, job)
+
+
+def order_status_counts(spark: SparkSession, source: str, glob: str | None = None, checkpoint: str | None = None,
+                        target: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    job = order_status_counts_job(spark, source, glob, checkpoint, target, max_files_per_trigger)
+    drain(job)
+    return status_counts_state(spark, job)
+
+
+def hourly_line_revenue(spark: SparkSession, source: str, order_headers: DataFrame, glob: str | None = None,
+                        checkpoint: str | None = None, target: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    job = hourly_line_revenue_job(spark, source, order_headers, glob, checkpoint, target, max_files_per_trigger)
+    drain(job)
+    return hourly_revenue_state(spark, job)
+
+
+def late_alerts(spark: SparkSession, source: str, glob: str | None = None, checkpoint: str | None = None,
+                target: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    job = late_alerts_job(spark, source, glob, checkpoint, target, max_files_per_trigger)
+    drain(job)
+    return orders_table(spark, job)
+
+
+def daily_review_scores(spark: SparkSession, source: str, glob: str | None = None, checkpoint: str | None = None,
+                        target: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    job = daily_review_scores_job(spark, source, glob, checkpoint, target, max_files_per_trigger)
+    drain(job)
+    return review_scores_state(spark, job)
+
+
 # Queries over a folder of marketplace tables: each table's file streams in. ----------
 
 def _glob(table: str) -> str:

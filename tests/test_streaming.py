@@ -81,3 +81,18 @@ def test_late_alerts_emit_once(spark, sf001):
     assert len(ids) == len(set(ids)) > 0
     expected = jobs.late_delivery_alerts(rows).distinct()
     assert as_bag(final.collect()) == as_bag(expected.collect())
+
+
+def test_a_started_job_keeps_running_and_stops_cleanly(spark, sf001):
+    rows, source = _arrivals(spark, sf001, "order_headers")
+    staged = _stage(source, ["part0", "part1", "part2", "part3"])
+    work = tempfile.mkdtemp(prefix="stream-work-")
+    job = jobs.orders_to_table_job(spark, staged, checkpoint=os.path.join(work, "ck"),
+                                   target=os.path.join(work, "table"))
+    query = jobs.start(job, every="1 second")
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert as_bag(jobs.orders_table(spark, job).collect()) == as_bag(rows.distinct().collect())
