@@ -26,6 +26,14 @@ from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 256
 
+# Aim for at most this many values per bucket, i.e. per window task.
+VALUES_PER_BUCKET = 1_000_000
+
+
+def buckets_for(rows: int, per_bucket: int = VALUES_PER_BUCKET) -> int:
+    """Bucket count that keeps each bucket near ``per_bucket`` values."""
+    return max(DEFAULT_BUCKETS, -(-rows // per_bucket))
+
 
 def cut_points(df: DataFrame, columns: list[str], buckets: int = DEFAULT_BUCKETS) -> dict[str, list[float]]:
     """Approximate quantile cut points of several numeric columns in one pass.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions import measures as M
 from salesmart.functions.time import month_start, months_between_starts, seconds_between, whole_days
-from salesmart.operators.ranking import cut_points, quintile_score, value_ranks
+from salesmart.operators.ranking import buckets_for, cut_points, quintile_score, value_ranks
 from salesmart.operators.topk import top_k
 from salesmart.plans import star
 from salesmart.session import checkpoint_dir
@@ -166,10 +166,11 @@ def customer_rfm_from(wide: DataFrame) -> DataFrame:
     distributed ``value_ranks`` operator, never from a whole-table window.
     """
     people = person_activity(wide)
-    cuts = cut_points(people, ["frequency", "monetary", "recency_days"])
+    buckets = buckets_for(people.count())
+    cuts = cut_points(people, ["frequency", "monetary", "recency_days"], buckets)
 
     def scored(frame: DataFrame, column: str, ascending: bool, name: str) -> DataFrame:
-        ranks = value_ranks(people, column, ascending, cuts=cuts[column]).select(
+        ranks = value_ranks(people, column, ascending, buckets, cuts[column]).select(
             column, quintile_score().alias(name))
         return frame.join(ranks, column, "left")
 

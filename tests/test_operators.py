@@ -189,3 +189,9 @@ def test_results_do_not_depend_on_the_session_zone(spark, sf001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert local == utc
+
+
+def test_bucket_count_grows_with_rows():
+    from salesmart.operators.ranking import DEFAULT_BUCKETS, buckets_for
+    assert buckets_for(10) == DEFAULT_BUCKETS
+    assert buckets_for(1_000_000_000, 1_000_000) == 1000
