@@ -56,6 +56,8 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--extracts", required=True)
     run.add_argument("--warehouse", required=True)
     run.add_argument("--namespace", default="salesmart")
+    run.add_argument("--encoding", action="append", default=[], metavar="TABLE=ENCODING",
+                     help="pin a table's file encoding (skips the UTF-8 check), e.g. customers=ISO-8859-1")
     args = parser.parse_args(argv)
 
     queries = available_queries()
@@ -72,7 +74,9 @@ def main(argv: list[str] | None = None) -> int:
         else:
             result.show(args.show, truncate=False)
     else:
-        refresh.refresh_warehouse(spark, args.extracts, Warehouse(spark, args.warehouse, args.namespace)).show()
+        encodings = dict(pair.split("=", 1) for pair in args.encoding)
+        warehouse = Warehouse(spark, args.warehouse, args.namespace)
+        refresh.refresh_warehouse(spark, args.extracts, warehouse, encodings).show()
     return 0
 
 
