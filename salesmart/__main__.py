@@ -62,7 +62,10 @@ def main(argv: list[str] | None = None) -> int:
 
     queries = available_queries()
     if args.command == "list":
-        print("\n".join(queries))
+        width = max(map(len, queries))
+        for name, fn in queries.items():
+            summary = (fn.__doc__ or "").strip().splitlines()[0] if fn.__doc__ else ""
+            print(f"{name:<{width}}  {summary}")
         return 0
     spark = build_session(master=args.master)
     if args.command == "query":
