@@ -289,6 +289,26 @@ def basket_value_bands_from(wide: DataFrame) -> DataFrame:
                          "average_review_score")
 
 
+def seller_review_trend_from(wide: DataFrame) -> DataFrame:
+    """Per seller and purchase month: mean review score and its change since
+    the seller's previous month with sales.
+
+    Months are first aggregated per seller, so the window partitioned by
+    seller holds at most one row per calendar month.
+    """
+    dated = wide.filter(F.col("order_purchase_timestamp").isNotNull())
+    monthly = dated.groupBy("seller_id", month_start("order_purchase_timestamp").alias("month")).agg(
+        F.count(F.lit(1)).alias("fact_rows"),
+        M.average_review_score().alias("average_review_score"),
+    )
+    before = Window.partitionBy("seller_id").orderBy("month")
+    return monthly.select(
+        "seller_id", "month", "fact_rows", "average_review_score",
+        F.lag("month").over(before).alias("previous_month"),
+        F.lag("average_review_score").over(before).alias("previous_average_review_score"),
+    ).withColumn("change", F.col("average_review_score") - F.col("previous_average_review_score"))
+
+
 # Queries over a folder of marketplace tables ---------------------------------
 
 def seller_scorecard(spark: SparkSession, folder: str) -> DataFrame:
@@ -361,6 +381,10 @@ def basket_value_bands(spark: SparkSession, folder: str) -> DataFrame:
     """Orders by value band with revenue share and review score."""
     return basket_value_bands_from(star.sales_wide(spark, folder))
 
+def seller_review_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly review score per seller and its change since the previous month with sales."""
+    return seller_review_trend_from(star.sales_wide(spark, folder))
+
 # Reference SQL (DuckDB dialect) over the raw tables, stating each result
 # independently of the Spark plan; the test suite compares the two.
 
@@ -513,3 +537,16 @@ SELECT band, n_orders, revenue, CAST(revenue AS DOUBLE) / CAST(sum(revenue) OVER
        average_review_score
 FROM b
 """
+
+SELLER_REVIEW_TREND_SQL = f"""
+WITH m AS (
+  SELECT seller_id, CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS month, count(*) AS fact_rows,
+         CAST(sum(review_score) AS DOUBLE) / nullif(count(review_score), 0) AS average_review_score
+  FROM {_W} WHERE order_purchase_timestamp IS NOT NULL GROUP BY 1, 2
+)
+SELECT seller_id, month, fact_rows, average_review_score,
+       lag(month) OVER (PARTITION BY seller_id ORDER BY month) AS previous_month,
+       lag(average_review_score) OVER (PARTITION BY seller_id ORDER BY month) AS previous_average_review_score,
+       average_review_score - lag(average_review_score) OVER (PARTITION BY seller_id ORDER BY month) AS change
+FROM m
+"""
