@@ -14,6 +14,7 @@ import heapq
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -64,6 +65,13 @@ class WordEncoder:
         return b"".join(map(self.known.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_file: str) -> WordEncoder:
+    """The encoder of this Python worker, which keeps its words from one task to the next."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return WordEncoder(tokenizer_file)
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
     """Encode (doc_id, text) and cut what is longer than ``capacity``.
 
@@ -74,8 +82,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, end = WordEncoder(tokenizer_file), np.array([END_OF_TEXT], dtype="<u4").tobytes()
+        encoder, end = word_encoder(tokenizer_file), np.array([END_OF_TEXT], dtype="<u4").tobytes()
         for batch in batches:
             rows: list[tuple] = []
             ids_of: list[np.ndarray] = []
