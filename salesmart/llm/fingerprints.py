@@ -28,20 +28,22 @@ def _uniform(bits: Column) -> Column:
     return (bits.bitwiseAND(F.lit(0xFFFFFFFF)) + 0.5) / F.lit(float(1 << 32))
 
 
-def weighted_sample(word: Column, weight: Column, sample: Column) -> Column:
-    """One word's draw as a long: the draw's logarithm above, 16 bits that identify word and level below.
-
-    The smallest value over a document's words is its sample.  Null when the
-    weight is 0.
-    """
+def gamma_draws(word: Column, sample: Column) -> tuple[Column, Column, Column]:
+    """What one sample draws for a word, whatever its weight: a rate, the logarithm of a cost, and a shift."""
     first, second = F.xxhash64(word, sample, F.lit(1)), F.xxhash64(word, sample, F.lit(2))
     rate = -F.log(_uniform(first) * _uniform(F.shiftrightunsigned(first, 32)))
     cost = F.log(-F.log(_uniform(second) * _uniform(F.shiftrightunsigned(second, 32))))
-    shift = _uniform(F.shiftrightunsigned(first.bitwiseXOR(second), 16))
-    level = F.floor(F.log(weight) / rate + shift)
-    draw = cost - rate * (level - shift + 1)
+    return rate, cost, _uniform(F.shiftrightunsigned(first.bitwiseXOR(second), 16))
+
+
+def weighted_sample(word: Column, log_weight: Column, rate: Column, cost: Column, shift: Column) -> Column:
+    """A word's draw at its weight, as a long: the draw's logarithm above, 16 bits for word and level below.
+
+    The smallest value over a document's words is its sample.
+    """
+    level = F.floor(log_weight / rate + shift)
     low = F.xxhash64(word, level).bitwiseAND(F.lit(0xFFFF))
-    return F.when(weight > 0, F.shiftleft(((draw + 256) * F.lit(float(1 << 38))).cast("long"), 16).bitwiseOR(low))
+    return F.shiftleft(((cost - rate * (level - shift + 1) + 256) * F.lit(float(1 << 38))).cast("long"), 16).bitwiseOR(low)
 
 
 def in_id_order(docs: DataFrame) -> DataFrame:
@@ -97,9 +99,19 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     words = parts.select("range", "place", "own", "edited", F.explode(F.split("part", SPACE)).alias("word")).where("word != ''") \
         .groupBy("range", "place", F.xxhash64("word").alias("word")).agg(F.sum("own").alias("own"), F.sum("edited").alias("edited"))
 
-    grouped = words.withColumn("group", F.explode(F.array(*map(F.lit, range(GROUPS)))))
-    draws = [F.min(weighted_sample(F.col("word"), F.col(which), F.col("group") * PER_GROUP + k)).alias(f"{which}{k}")
-             for which in ("own", "edited") for k in range(PER_GROUP)]
+    # Both texts use the same draws for a word, and the same sample where its weight is the same.
+    grouped = words.withColumn("log_own", F.log(F.greatest("own", F.lit(1)))).withColumn("log_edited", F.log(F.greatest("edited", F.lit(1)))) \
+        .withColumn("group", F.explode(F.array(*map(F.lit, range(GROUPS)))))
+    names = [(f"rate{k}", f"cost{k}", f"shift{k}") for k in range(PER_GROUP)]
+    grouped = grouped.select("*", *[c.alias(name) for k, own in enumerate(names)
+                                    for c, name in zip(gamma_draws(F.col("word"), F.col("group") * PER_GROUP + k), own)])
+    grouped = grouped.select("*", *[weighted_sample(F.col("word"), F.col("log_own"), *map(F.col, own)).alias(f"sample{k}")
+                                    for k, own in enumerate(names)])
+    draws = []
+    for k, own in enumerate(names):
+        again = F.when(F.col("edited") == F.col("own"), F.col(f"sample{k}")) \
+            .when(F.col("edited") > 0, weighted_sample(F.col("word"), F.col("log_edited"), *map(F.col, own)))
+        draws += [F.min(F.when(F.col("own") > 0, F.col(f"sample{k}"))).alias(f"own{k}"), F.min(again).alias(f"edited{k}")]
     samples = grouped.groupBy("range", "place", "group").agg(*draws)
 
     def low(which: str) -> Column:

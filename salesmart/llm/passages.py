@@ -22,7 +22,7 @@ WINDOW = 20
 #: Text bytes whose runs one shard compares at a time.
 SHARD_BYTES = 8 << 20
 #: Text bytes whose runs a task packs together.
-PACK_BYTES = 32 << 20
+PACK_BYTES = 8 << 20
 
 
 def by_plane(values: np.ndarray, width: int) -> bytes:
