@@ -36,7 +36,7 @@ from salesmart.functions.text import LOOSE_COLLATION, is_delivered, loose_key
 from salesmart.functions.time import whole_days
 from salesmart.session import checkpoint_dir, new_scratch_path
 from salesmart.sources.specs import SPECS
-from salesmart.sources.tables import read_table
+from salesmart.sources.tables import read_table, table_path
 
 BATCH = "batch_id"
 
@@ -303,33 +303,37 @@ def daily_review_scores(spark: SparkSession, source: str, glob: str | None = Non
 
 # Queries over a folder of marketplace tables: each table's file streams in. ----------
 
-def _glob(table: str) -> str:
-    return f"{table}.parquet"
+def arrivals(spark: SparkSession, folder: str, table: str) -> tuple[str, str | None]:
+    """Source folder and file filter of a table stored as one file or as a folder of part files."""
+    path = table_path(folder, table)
+    files = spark.read.schema(SPECS[table].schema).parquet(path).inputFiles()
+    return (folder, f"{table}.parquet") if len(files) == 1 and files[0].endswith(f"/{table}.parquet") else (path, None)
 
 
 def stream_orders_to_table(spark: SparkSession, folder: str) -> DataFrame:
     """Orders appended to a table as they arrive, copies dropped."""
-    return orders_to_table(spark, folder, _glob("order_headers"))
+    return orders_to_table(spark, *arrivals(spark, folder, "order_headers"))
 
 
 def stream_order_status_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running count of arriving order rows by status."""
-    return order_status_counts(spark, folder, _glob("order_headers"))
+    return order_status_counts(spark, *arrivals(spark, folder, "order_headers"))
 
 
 def stream_hourly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue of arriving order lines per hour of purchase."""
-    return hourly_line_revenue(spark, folder, read_table(spark, folder, "order_headers"), _glob("order_items"))
+    source, glob = arrivals(spark, folder, "order_items")
+    return hourly_line_revenue(spark, source, read_table(spark, folder, "order_headers"), glob)
 
 
 def stream_late_delivery_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """One alert per order delivered more than a week after its estimate."""
-    return late_alerts(spark, folder, _glob("order_headers"))
+    return late_alerts(spark, *arrivals(spark, folder, "order_headers"))
 
 
 def stream_review_score_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Daily review count and mean score from arriving survey answers."""
-    return daily_review_scores(spark, folder, _glob("order_reviews"))
+    return daily_review_scores(spark, *arrivals(spark, folder, "order_reviews"))
 
 
 # Reference SQL (DuckDB dialect) over the whole tables for the final state of
