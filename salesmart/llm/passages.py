@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm.common import hash_runs, hash_words, read_table
+from salesmart.llm.common import hash_runs, hash_words, mix64, read_table
 
 WINDOW = 20
 #: Text bytes whose runs one shard compares at a time.
@@ -66,8 +66,8 @@ def pack_runs(texts: list[tuple[int, bytes]], shards: int, window: int) -> Itera
                        None if known else by_plane(hashes[own], 8))
 
 
-def repeats(table: pa.Table) -> pa.Table:
-    """The runs of one shard that start earlier elsewhere, as (doc_id, starts)."""
+def repeats(table: pa.Table, shards: int) -> pa.Table:
+    """The runs of one shard that start earlier elsewhere, packed by the shard of their document."""
     ids, starts, hashes, known = [], [], [], []
     for row in table.select(["doc_ids", "starts", "runs"]).to_pylist():
         ids.append(from_planes(row["doc_ids"], 8).view(np.int64))
@@ -84,9 +84,20 @@ def repeats(table: pa.Table) -> pa.Table:
     first = fresh[np.repeat(begins, np.diff(np.append(begins, len(fresh))))]
     later = fresh[(ids[fresh] != ids[first]) | (starts[fresh] != starts[first])]
     found = np.concatenate([later, np.flatnonzero(known)])
-    found = found[np.argsort(ids[found], kind="stable")]
-    cuts = np.flatnonzero(np.diff(ids[found])) + 1
-    parts = np.split(found, cuts) if len(found) else []
+    to = (mix64(ids[found].view(np.uint64)) % np.uint64(shards)).astype(np.int64)
+    order = np.argsort(to, kind="stable")
+    parts = np.split(order, np.flatnonzero(np.diff(to[order])) + 1) if len(found) else []
+    return pa.table({"shard": pa.array([int(to[p[0]]) for p in parts], pa.int64()),
+                     "doc_ids": pa.array([by_plane(ids[found[p]].view(np.uint64), 8) for p in parts], pa.binary()),
+                     "starts": pa.array([by_plane(starts[found[p]], 4) for p in parts], pa.binary())})
+
+
+def by_document(table: pa.Table) -> pa.Table:
+    """One row (doc_id, starts) for each document of a shard that has repeats."""
+    ids = np.concatenate([from_planes(x, 8).view(np.int64) for x in table.column("doc_ids").to_pylist()])
+    starts = np.concatenate([from_planes(x, 4) for x in table.column("starts").to_pylist()])
+    order = np.argsort(ids, kind="stable")
+    parts = np.split(order, np.flatnonzero(np.diff(ids[order])) + 1)
     return pa.table({"doc_id": pa.array([int(ids[p[0]]) for p in parts], pa.int64()),
                      "starts": pa.array([starts[p].astype("<u4").tobytes() for p in parts], pa.binary())})
 
@@ -126,8 +137,8 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, with_text: bool = Fal
             yield rows()
 
     found = texts.mapInArrow(runs, "shard long, doc_ids binary, starts binary, runs binary") \
-        .groupBy("shard").applyInArrow(repeats, "doc_id long, starts binary") \
-        .groupBy("doc_id").agg(F.collect_list("starts").alias("starts"))
+        .groupBy("shard").applyInArrow(lambda table: repeats(table, shards), "shard long, doc_ids binary, starts binary") \
+        .groupBy("shard").applyInArrow(by_document, "doc_id long, starts binary")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,7 +148,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, with_text: bool = Fal
                 n, starts = len(words), starts.as_py()
                 if starts:
                     edges = np.zeros(n + 1, dtype=np.int64)
-                    at = np.frombuffer(b"".join(starts), dtype="<u4")
+                    at = np.frombuffer(starts, dtype="<u4")
                     at = at[at + window <= n]
                     np.add.at(edges, at, 1)
                     np.add.at(edges, at + window, -1)
