@@ -13,9 +13,9 @@ rows with a strictly smaller value, from a histogram of distinct values:
    totals (``buckets`` rows), the rows below a value inside its bucket
    from a window partitioned by bucket (about ``distinct / buckets``
    values each);
-4. the value ranks join back to the rows on the value.  The rank table
-   has one row per value, and adaptive execution splits the partition of
-   a hot value on the row side.
+4. a score that cuts the ranks into a few tiles is a step function of the
+   value, so rows are scored by comparing with the first value of each
+   tile (``tile_starts``, ``tile_of``) and never join on a hot value.
 """
 
 from __future__ import annotations
@@ -93,6 +93,23 @@ def value_ranks(df: DataFrame, column: str, ascending: bool = True,
     )
 
 
+def tile_starts(ranks: DataFrame, column: str, ascending: bool = True, tiles: int = 5) -> list[tuple[int, object]]:
+    """The first value of each tile that has any, as (tile, value) in tile order.
+
+    ``ranks`` is a result of ``value_ranks``.  At most ``tiles`` rows reach the driver.
+    """
+    first = F.min(column) if ascending else F.max(column)
+    return [tuple(r) for r in ranks.groupBy(quintile_score(tiles=tiles).alias("tile")).agg(first).orderBy("tile").collect()]
+
+
+def tile_of(column: str, starts: list[tuple[int, object]], ascending: bool = True) -> F.Column:
+    """The tile of a value given its ``tile_starts``; null for null."""
+    value, tile = F.col(column), F.lit(None).cast("int")
+    for number, start in starts:
+        tile = F.when(value >= F.lit(start) if ascending else value <= F.lit(start), number).otherwise(tile)
+    return tile
+
+
 def quintile_score(rank: str = "rank", total: str = "total", tiles: int = 5) -> F.Column:
     """1 + floor(tiles * (rank - 1) / total): the tile of a rank, 1..tiles."""
     return (F.lit(1) + F.floor(F.lit(tiles) * (F.col(rank) - 1) / F.col(total))).cast("int")

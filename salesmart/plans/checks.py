@@ -9,6 +9,8 @@ available on its own, and the two reports gather them in long form.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,19 +102,23 @@ def star_checks_report(wide: DataFrame, dim_customer: DataFrame, dim_product: Da
     """All star checks over built star tables, in long form with values as text.
 
     Fact size, purchase span and order date span come from one aggregate
-    over the wide fact (the narrow fact has the same rows by construction).
+    over the wide fact (the narrow fact has the same rows by construction),
+    whose single row is then unfolded into one row per metric.
     """
-    totals = wide.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.date_format(F.min("order_purchase_timestamp"), "yyyy-MM-dd HH:mm:ss").alias("min_ts"),
-        F.date_format(F.max("order_purchase_timestamp"), "yyyy-MM-dd HH:mm:ss").alias("max_ts"),
-        F.date_format(F.min(F.col("order_purchase_timestamp").cast("date")), "yyyy-MM-dd").alias("min_date"),
-        F.date_format(F.max(F.col("order_purchase_timestamp").cast("date")), "yyyy-MM-dd").alias("max_date"),
-    )
-
-    def row(check: str, metric: str, value: str) -> DataFrame:
-        return totals.select(F.lit(check).alias("check_name"), F.lit(metric).alias("metric"),
-                             F.col(value).cast("string").alias("value"))
+    rows = F.count(F.lit(1)).cast("string")
+    purchased = F.col("order_purchase_timestamp")
+    metrics = [
+        ("sales_wide_count", "n_rows", rows),
+        ("purchase_time_range", "min_dt", F.date_format(F.min(purchased), "yyyy-MM-dd HH:mm:ss")),
+        ("purchase_time_range", "max_dt", F.date_format(F.max(purchased), "yyyy-MM-dd HH:mm:ss")),
+        ("fact_sales_count", "fact_rows", rows),
+        ("order_date_range", "min_dt", F.date_format(F.min(purchased.cast("date")), "yyyy-MM-dd")),
+        ("order_date_range", "max_dt", F.date_format(F.max(purchased.cast("date")), "yyyy-MM-dd")),
+    ]
+    totals = wide.agg(F.array(*[
+        F.struct(F.lit(check).alias("check_name"), F.lit(metric).alias("metric"), value.alias("value"))
+        for check, metric, value in metrics
+    ]).alias("found")).select(F.inline("found"))
 
     categories = top_categories_by_rows_from(wide).select(
         F.lit("top_categories_by_rows").alias("check_name"), F.col("category_en").alias("metric"),
@@ -122,19 +128,7 @@ def star_checks_report(wide: DataFrame, dim_customer: DataFrame, dim_product: Da
         long_form(key_audit(dim_product, "product_id"), "product_key_audit", ["n", "n_distinct"], "string"),
         long_form(key_audit(dim_seller, "seller_id"), "seller_key_audit", ["n", "n_distinct"], "string"),
     ]
-    out = (
-        row("sales_wide_count", "n_rows", "n_rows")
-        .unionByName(row("purchase_time_range", "min_dt", "min_ts"))
-        .unionByName(row("purchase_time_range", "max_dt", "max_ts"))
-        .unionByName(categories)
-        .unionByName(row("fact_sales_count", "fact_rows", "n_rows"))
-    )
-    for a in audits:
-        out = out.unionByName(a)
-    return (
-        out.unionByName(row("order_date_range", "min_dt", "min_date"))
-        .unionByName(row("order_date_range", "max_dt", "max_date"))
-    )
+    return reduce(DataFrame.unionByName, [totals, categories, *audits])
 
 
 # Queries over a folder of marketplace tables ---------------------------------

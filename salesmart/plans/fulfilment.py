@@ -32,10 +32,13 @@ STAGES = [
 
 
 def order_stage_funnel_from(order_headers: DataFrame) -> DataFrame:
-    """Distinct orders that reached each stage, and their share of purchased orders."""
-    counts = order_headers.agg(*[
-        F.count_distinct(F.when(F.col(c).isNotNull(), F.col("order_id"))).alias(stage) for stage, c in STAGES
-    ])
+    """Distinct orders that reached each stage, and their share of purchased orders.
+
+    Rows reduce to one per order with a flag per stage, and the flags add up.
+    """
+    orders = order_headers.filter(F.col("order_id").isNotNull()).groupBy("order_id").agg(*[
+        F.max(F.col(c).isNotNull()).alias(stage) for stage, c in STAGES])
+    counts = orders.agg(*[F.count_if(F.col(stage)).alias(stage) for stage, _ in STAGES])
     stages = F.array(*[F.struct(F.lit(stage).alias("stage"), F.col(stage).alias("n_orders")) for stage, _ in STAGES])
     return counts.select(F.explode(stages).alias("s"), F.col("purchased").alias("_base")).select(
         "s.stage", "s.n_orders",
@@ -107,7 +110,8 @@ def seller_customer_distance_from(wide: DataFrame, sellers: DataFrame, geolocati
 
     Points are zip-prefix centroids: one row per prefix, a table bounded
     by the number of prefixes, which adaptive execution broadcasts once
-    its size is known.
+    its size is known.  Fact rows are first counted per seller and buyer
+    prefix, so a hot seller brings one row per prefix to the joins.
     """
     geo = star.dim_geo_from(geolocation_raw).select(
         "zip_code_prefix", F.col("lat").cast("double").alias("lat"), F.col("lng").cast("double").alias("lng"))
@@ -117,7 +121,7 @@ def seller_customer_distance_from(wide: DataFrame, sellers: DataFrame, geolocati
     buyer_pt = geo.select(F.col("zip_code_prefix").alias("customer_zip_code_prefix"),
                           F.col("lat").alias("c_lat"), F.col("lng").alias("c_lng"))
     rows = (
-        wide.select("seller_id", "customer_zip_code_prefix")
+        wide.groupBy("seller_id", "customer_zip_code_prefix").agg(F.count(F.lit(1)).alias("n"))
         .join(seller_zip, "seller_id")
         .join(seller_pt, "seller_zip")
         .join(buyer_pt, "customer_zip_code_prefix")
@@ -126,8 +130,8 @@ def seller_customer_distance_from(wide: DataFrame, sellers: DataFrame, geolocati
     )
     dist = haversine_km(F.col("s_lat"), F.col("s_lng"), F.col("c_lat"), F.col("c_lng"))
     return rows.groupBy("seller_id").agg(
-        F.count(F.lit(1)).alias("rows_measured"),
-        F.avg(dist).alias("mean_distance_km"),
+        F.sum("n").alias("rows_measured"),
+        (F.sum(dist * F.col("n")) / F.sum("n")).alias("mean_distance_km"),
     )
 
 

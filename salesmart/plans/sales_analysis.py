@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions import measures as M
 from salesmart.functions.time import month_start, months_between_starts, seconds_between, whole_days
-from salesmart.operators.ranking import buckets_for, cut_points, quintile_score, value_ranks
+from salesmart.operators.ranking import buckets_for, cut_points, tile_of, tile_starts, value_ranks
 from salesmart.operators.topk import top_k
 from salesmart.plans import star
 from salesmart.session import checkpoint_dir
@@ -163,21 +163,20 @@ def customer_rfm_from(wide: DataFrame) -> DataFrame:
     Scores place each person among all N people: with r the rank (ties
     share the lowest), score = 1 + floor(5 (r - 1) / N).  Recency ranks
     descending, so the most recent buyers score 5.  Ranks come from the
-    distributed ``value_ranks`` operator, never from a whole-table window.
+    distributed ``value_ranks`` operator, never from a whole-table window,
+    and people are scored by comparing with the first value of each score.
     """
     people = person_activity(wide)
     buckets = buckets_for(people.count())
     cuts = cut_points(people, ["frequency", "monetary", "recency_days"], buckets)
 
-    def scored(frame: DataFrame, column: str, ascending: bool, name: str) -> DataFrame:
-        ranks = value_ranks(people, column, ascending, buckets, cuts[column]).select(
-            column, quintile_score().alias(name))
-        return frame.join(ranks, column, "left")
+    def score(column: str, ascending: bool) -> F.Column:
+        ranks = value_ranks(people, column, ascending, buckets, cuts[column])
+        return tile_of(column, tile_starts(ranks, column, ascending), ascending)
 
-    out = scored(people, "frequency", True, "f_score")
-    out = scored(out, "monetary", True, "m_score")
-    out = scored(out, "recency_days", False, "r_score")
-    return out.select("customer_unique_id", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score")
+    return people.select("customer_unique_id", "recency_days", "frequency", "monetary",
+                         score("recency_days", False).alias("r_score"), score("frequency", True).alias("f_score"),
+                         score("monetary", True).alias("m_score"))
 
 
 def repeat_purchase_gap_from(wide: DataFrame) -> DataFrame:
