@@ -11,15 +11,16 @@ cross a shuffle just to be compared.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions import measures as M
-from salesmart.functions.time import month_start, seconds_between
+from salesmart.functions.text import is_delivered, loose_equals
+from salesmart.functions.time import calendar_date, month_start, seconds_between
 from salesmart.plans import star
 from salesmart.plans.sales_analysis import seller_states
 from salesmart.sources.tables import Marketplace
-from salesmart.plans.star import DIM_GEO_SQL, SALES_WIDE_SQL
+from salesmart.plans.star import DIM_GEO_SQL, DIM_PRODUCT_SQL, SALES_WIDE_SQL
 
 EARTH_RADIUS_KM = 6371.0
 
@@ -135,6 +136,81 @@ def seller_customer_distance_from(wide: DataFrame, sellers: DataFrame, geolocati
     )
 
 
+def freight_by_distance_band_from(wide: DataFrame, sellers: DataFrame, geolocation_raw: DataFrame,
+                                  band_km: int = 250) -> DataFrame:
+    """Freight of sold lines by distance from seller to buyer, each line once.
+
+    Lines add up per seller and buyer prefix before they meet the points of
+    the prefixes.  Lines with an unknown point form the null band.
+    """
+    geo = star.dim_geo_from(geolocation_raw).select(
+        "zip_code_prefix", F.col("lat").cast("double").alias("lat"), F.col("lng").cast("double").alias("lng"))
+    seller_zip = sellers.groupBy("seller_id").agg(F.min("seller_zip_code_prefix").alias("seller_zip"))
+    routes = (
+        wide.select("order_id", "order_item_id", "seller_id", "customer_zip_code_prefix", "item_freight")
+        .dropDuplicates(["order_id", "order_item_id"])
+        .groupBy("seller_id", "customer_zip_code_prefix")
+        .agg(F.count(F.lit(1)).alias("n"), F.count("item_freight").alias("n_freight"), F.sum("item_freight").alias("freight"))
+        .join(seller_zip, "seller_id", "left")
+        .join(geo.toDF("seller_zip", "s_lat", "s_lng"), "seller_zip", "left")
+        .join(geo.toDF("customer_zip_code_prefix", "c_lat", "c_lng"), "customer_zip_code_prefix", "left")
+    )
+    distance = haversine_km(F.col("s_lat"), F.col("s_lng"), F.col("c_lat"), F.col("c_lng"))
+    total = F.sum("freight")
+    return routes.groupBy((F.floor(distance / band_km) * band_km).cast("int").alias("band_from_km")).agg(
+        F.sum("n").alias("n_lines"), total.cast("decimal(22,2)").alias("total_freight"),
+        F.try_divide(total.cast("double"), F.sum("n_freight")).alias("mean_freight"))
+
+
+def is_abandoned(status: str = "order_status") -> Column:
+    """Whether an order was canceled or could not be supplied; false for a null status."""
+    return F.coalesce(loose_equals(status, "canceled") | loose_equals(status, "unavailable"), F.lit(False))
+
+
+def category_return_risk_from(t: Marketplace) -> DataFrame:
+    """Per English category, approved orders and how many of them failed afterwards.
+
+    An order counts once in every category among its lines, and orders
+    without lines form the null category.
+    """
+    approved = t.order_headers.filter(F.col("order_approved_at").isNotNull()) \
+        .groupBy("order_id").agg(F.max(is_abandoned()).alias("failed"))
+    names = star.dim_product_from(t.products, t.category_translation).select("product_id", "category_en")
+    lines = t.order_items.select("order_id", "product_id").join(names, "product_id", "left") \
+        .select("order_id", star.category_fallback("category_en").alias("category_en")).distinct()
+    return approved.join(lines, "order_id", "left").groupBy("category_en").agg(
+        F.count(F.lit(1)).alias("n_orders"), F.count_if("failed").alias("n_failed"),
+    ).withColumn("failed_share", F.col("n_failed").cast("double") / F.col("n_orders"))
+
+
+def open_orders_by_day_from(order_headers: DataFrame) -> DataFrame:
+    """Orders purchased, delivered and on their way on each calendar day.
+
+    Each order adds one to the backlog on its purchase day and takes it off
+    on its delivery day.  The changes are summed per day first, so the
+    running total reads one row per calendar day.
+    """
+    bought, arrived = calendar_date("order_purchase_timestamp"), calendar_date("order_delivered_customer_date")
+    lost = is_delivered() & F.col("order_delivered_customer_date").isNull()
+    orders = (
+        order_headers.select("order_id", "order_status", "order_purchase_timestamp", "order_delivered_customer_date")
+        .dropDuplicates(["order_id"])
+        .filter(F.col("order_purchase_timestamp").isNotNull() & ~is_abandoned() & ~F.coalesce(lost, F.lit(False)))
+        .select(bought.alias("bought"), arrived.alias("arrived"))
+    )
+    waits = F.coalesce(F.col("arrived") > F.col("bought"), F.lit(True)).cast("int")
+    changes = orders.select(F.inline(F.array(
+        F.struct(F.col("bought").alias("day"), F.lit(1).alias("purchased"), F.lit(0).alias("delivered"), waits.alias("change")),
+        F.struct(F.col("arrived").alias("day"), F.lit(0).alias("purchased"), F.lit(1).alias("delivered"), (-waits).alias("change")),
+    ))).filter(F.col("day").isNotNull()).groupBy("day").agg(
+        *[F.sum(c).alias(c) for c in ("purchased", "delivered", "change")])
+    calendar = changes.agg(F.min("day").alias("lo"), F.max("day").alias("hi")) \
+        .select(F.explode(F.sequence("lo", "hi", F.expr("interval 1 day"))).alias("day"))
+    return calendar.join(changes, "day", "left").select(
+        "day", F.coalesce("purchased", F.lit(0)).alias("n_purchased"), F.coalesce("delivered", F.lit(0)).alias("n_delivered"),
+        F.coalesce(F.sum("change").over(Window.orderBy("day")), F.lit(0)).alias("n_open"))
+
+
 def delay_bucket(days_vs_estimated: Column) -> Column:
     return (F.when(days_vs_estimated < 0, "early")
             .when(days_vs_estimated == 0, "on_time")
@@ -245,6 +321,23 @@ def seller_lead_time_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Hours from approval to carrier hand-off per English category."""
     return seller_lead_time_by_category_from(star.sales_wide(spark, folder))
 
+
+def freight_by_distance_band(spark: SparkSession, folder: str) -> DataFrame:
+    """Freight per sold line by distance from seller to buyer."""
+    t = Marketplace(spark, folder)
+    return freight_by_distance_band_from(star.sales_wide_from(t), t.sellers, t.geolocation_raw)
+
+
+def category_return_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of approved orders that failed afterwards, per English category."""
+    return category_return_risk_from(Marketplace(spark, folder))
+
+
+def open_orders_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders purchased, delivered and still on their way per calendar day."""
+    return open_orders_by_day_from(Marketplace(spark, folder).order_headers)
+
+
 # Reference SQL (DuckDB dialect) over the raw tables, stating each result
 # independently of the Spark plan; the test suite compares the two.
 
@@ -347,3 +440,50 @@ SELECT category_en, count(*) AS fact_rows, sum(lag) / count(*) / 3600.0 AS mean_
        CAST(count(*) FILTER (WHERE lag > 172800) AS DOUBLE) / count(*) AS share_over_two_days
 FROM k GROUP BY category_en
 """
+
+FREIGHT_BY_DISTANCE_BAND_SQL = f"""
+WITH line AS (SELECT DISTINCT order_id, order_item_id, seller_id, customer_zip_code_prefix, item_freight FROM {_W}),
+geo AS ({DIM_GEO_SQL}),
+home AS (SELECT seller_id, min(seller_zip_code_prefix) AS zip FROM sellers GROUP BY 1),
+far AS (
+  SELECT item_freight, CASE WHEN a.lat + a.lng + b.lat + b.lng IS NOT NULL THEN
+         6371.0 * acos(least(1.0, sin(radians(a.lat)) * sin(radians(b.lat))
+                                  + cos(radians(a.lat)) * cos(radians(b.lat)) * cos(radians(a.lng - b.lng)))) END AS km
+  FROM line LEFT JOIN home USING (seller_id) LEFT JOIN geo a ON a.zip_code_prefix = home.zip
+  LEFT JOIN geo b ON b.zip_code_prefix = customer_zip_code_prefix
+)
+SELECT CAST(floor(km / 250) * 250 AS INTEGER) AS band_from_km, count(*) AS n_lines,
+       CAST(sum(item_freight) AS DECIMAL(22,2)) AS total_freight,
+       CAST(sum(item_freight) AS DOUBLE) / nullif(count(item_freight), 0) AS mean_freight
+FROM far GROUP BY 1
+"""
+
+_STATUS = "strip_accents(lower(rtrim(order_status, ' ')))"
+
+CATEGORY_RETURN_RISK_SQL = f"""
+WITH approved AS (
+  SELECT DISTINCT order_id, coalesce({_STATUS} IN ('canceled', 'unavailable'), false) AS failed
+  FROM order_headers WHERE order_approved_at IS NOT NULL
+), kinds AS (
+  SELECT DISTINCT order_id, coalesce(category_en, 'Unknown') AS category_en
+  FROM order_items LEFT JOIN ({DIM_PRODUCT_SQL}) p USING (product_id)
+)
+SELECT category_en, count(*) AS n_orders, count(*) FILTER (WHERE failed) AS n_failed,
+       CAST(count(*) FILTER (WHERE failed) AS DOUBLE) / count(*) AS failed_share
+FROM approved LEFT JOIN kinds USING (order_id) GROUP BY 1
+"""
+
+OPEN_ORDERS_BY_DAY_SQL = f"""
+WITH o AS (
+  SELECT DISTINCT order_id, CAST(order_purchase_timestamp AS DATE) AS bought, CAST(order_delivered_customer_date AS DATE) AS arrived
+  FROM order_headers
+  WHERE order_purchase_timestamp IS NOT NULL AND coalesce({_STATUS}, '') NOT IN ('canceled', 'unavailable')
+    AND (coalesce({_STATUS}, '') <> 'delivered' OR order_delivered_customer_date IS NOT NULL)
+), days AS (
+  SELECT CAST(unnest(generate_series(least(min(bought), min(arrived)), greatest(max(bought), max(arrived)), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM o
+)
+SELECT day, count(*) FILTER (WHERE bought = day) AS n_purchased, count(*) FILTER (WHERE arrived = day) AS n_delivered,
+       count(*) FILTER (WHERE bought <= day AND (arrived IS NULL OR arrived > day)) AS n_open
+FROM days CROSS JOIN o GROUP BY day
+"""

@@ -2,7 +2,7 @@
 delivery predictors, a category revenue forecast and product
 recommendations.
 
-Features are built with DataFrame aggregations and the models are Spark
+Features are built with DataFrame aggregations and the fitted models are Spark
 ML estimators, so fitting is distributed like the rest of the pipeline.
 Train and test rows are split by a hash of the order or person id, which
 makes the split deterministic and stable when rows are added.  Model
@@ -16,13 +16,12 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.time import hours_between, month_start, months_between_starts
-from salesmart.operators.ids import dense_ids
+from salesmart.operators.topk import top_k
 from salesmart.plans import star
 from salesmart.plans.sales_analysis import person_activity, seller_states
 from salesmart.session import checkpoint_dir
@@ -31,10 +30,9 @@ from salesmart.sources.tables import Marketplace
 SEED = 7
 TEST_SHARE = 0.2
 
-# Result schemas, used as they are when there is nothing to fit.
+# Result schema, used as it is when there is nothing to fit.
 SEGMENTS_SCHEMA = ("customer_unique_id string, segment int, recency_days bigint, frequency bigint, "
                    "monetary decimal(22,2), scaled_features array<double>")
-RECOMMENDATIONS_SCHEMA = "customer_unique_id string, product_id string, rank int, score float"
 
 
 def _materialised(features: DataFrame) -> DataFrame:
@@ -236,25 +234,55 @@ def monthly_revenue_forecast_from(wide: DataFrame, horizon: int = 3) -> DataFram
 
 # Recommendations -----------------------------------------------------------------
 
-def product_recommendations_from(wide: DataFrame, k: int = 10, rank: int = 16) -> DataFrame:
-    """Ten products per person from implicit-feedback ALS on purchase counts."""
-    bought = (wide.filter(F.col("customer_unique_id").isNotNull())
-              .groupBy("customer_unique_id", "product_id")
-              .agg(F.count_distinct("order_id").cast("float").alias("orders")))
-    people = dense_ids(bought, "customer_unique_id", "person")
-    if people.isEmpty():
-        return bought.sparkSession.createDataFrame([], RECOMMENDATIONS_SCHEMA)
-    products = dense_ids(bought, "product_id", "item")
-    ratings = bought.join(people, "customer_unique_id").join(products, "product_id")
-    als = ALS(userCol="person", itemCol="item", ratingCol="orders", implicitPrefs=True, rank=rank,
-              maxIter=10, regParam=0.05, alpha=10.0, seed=SEED, coldStartStrategy="drop")
-    model = als.fit(ratings)
-    recs = model.recommendForAllUsers(k).select("person", F.posexplode("recommendations").alias("pos", "r"))
-    return (
-        recs.join(people, "person").join(products, recs["r.item"] == products["item"])
-        .select("customer_unique_id", "product_id", (F.col("pos") + 1).alias("rank"),
-                F.col("r.rating").alias("score"))
-    )
+def product_neighbours(lines: DataFrame, sold: DataFrame, size: int) -> DataFrame:
+    """The products most often bought together with each product.
+
+    ``together`` is the share of the product's orders that hold the other one.
+    Pairs are counted within single orders, whose number of products is small.
+    """
+    baskets = lines.select("order_id", "product_id").distinct()
+    pairs = baskets.join(baskets.withColumnRenamed("product_id", "other"), "order_id") \
+        .filter(F.col("product_id") != F.col("other")) \
+        .groupBy("product_id", "other").agg(F.count(F.lit(1)).alias("n"))
+    shares = pairs.join(sold, "product_id").select("product_id", "other", (F.col("n") / F.col("orders")).alias("together"))
+    best = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("together"), "other"))
+    return shares.withColumn("_place", best).filter(F.col("_place") <= size).drop("_place")
+
+
+def product_recommendations_from(wide: DataFrame, k: int = 10, neighbours: int = 50) -> DataFrame:
+    """Up to ``k`` products per person that the person has not bought yet.
+
+    A product scores the sum of ``together`` over the person's products that
+    have it among their ``neighbours`` nearest, plus its share of all orders.
+    So bestsellers fill the places that no neighbour takes.  A person who
+    bought n products needs no more than the k + n best sellers for that,
+    which keeps the work proportional to the purchases.  Rows without a
+    person or product are left out.
+    """
+    known = F.col("customer_unique_id").isNotNull() & F.col("product_id").isNotNull()
+    lines = _materialised(wide.filter(known).select("customer_unique_id", "order_id", "product_id").distinct())
+    owned = lines.select("customer_unique_id", "product_id").distinct()
+    sold = lines.groupBy("product_id").agg(F.count_distinct("order_id").alias("orders"))
+    popularity = sold.select("product_id", (F.col("orders") / lines.select(F.count_distinct("order_id")).scalar()).alias("share"))
+
+    near = owned.join(product_neighbours(lines, sold, neighbours), "product_id") \
+        .groupBy("customer_unique_id", F.col("other").alias("product_id")).agg(F.sum("together").alias("together")) \
+        .join(popularity, "product_id")
+
+    counts = owned.groupBy("customer_unique_id").agg(F.count(F.lit(1)).cast("int").alias("n"))
+    most = counts.agg(F.max("n")).first()[0] or 0
+    order = [F.desc("share"), F.asc("product_id")]
+    # At most k + (one person's products) rows, so a single ordered window is cheap here.
+    bestsellers = top_k(popularity, k + most, *order).withColumn("place", F.row_number().over(Window.orderBy(*order)))
+    popular = counts.select("customer_unique_id", F.explode(F.sequence(F.lit(1), F.col("n") + k)).alias("place")) \
+        .join(bestsellers, "place").withColumn("together", F.lit(0.0))
+
+    columns = ["customer_unique_id", "product_id", "together", "share"]
+    scored = near.select(columns).unionByName(popular.select(columns)).groupBy("customer_unique_id", "product_id") \
+        .agg((F.max("together") + F.max("share")).alias("score")) \
+        .join(owned, ["customer_unique_id", "product_id"], "left_anti")
+    rank = F.row_number().over(Window.partitionBy("customer_unique_id").orderBy(F.desc("score"), "product_id"))
+    return scored.select("customer_unique_id", "product_id", rank.alias("rank"), "score").filter(F.col("rank") <= k)
 
 
 # Queries over a folder of marketplace tables ---------------------------------

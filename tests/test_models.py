@@ -77,3 +77,20 @@ def test_recommendations_are_ten_ranked_products_per_person(wide):
         assert list(g["rank"]) == list(range(1, 11))
         assert (np.diff(g.score.to_numpy()) <= 1e-6).all()
         assert g.product_id.nunique() == 10
+
+
+def test_recommendations_leave_out_owned_products_and_know_what_sells_together(spark):
+    """Lamps sell with bulbs; the other products sell alone, and chairs sell most."""
+    rows = [(f"p{i}", f"o{i}", p) for i in range(20) for p in ("lamp", "bulb")]
+    rows += [(f"q{i}", f"r{i}", "chair") for i in range(50)]
+    rows += [(f"s{i}", f"t{i}", f"item{i}") for i in range(12)]
+    rows += [("collector", f"u{i}", f"item{i}") for i in range(12)] + [("new", "v", "lamp"), (None, "w", "lamp"), ("none", "x", None)]
+    wide = spark.createDataFrame(rows + rows[:5], "customer_unique_id string, order_id string, product_id string")
+    out = {}
+    for r in models.product_recommendations_from(wide).orderBy("customer_unique_id", "rank").collect():
+        out.setdefault(r.customer_unique_id, []).append(r.product_id)
+    assert set(out) == {r[0] for r in rows} - {None, "none"}
+    assert out["new"][:2] == ["bulb", "chair"] and len(out["new"]) == 10
+    assert out["collector"] == ["chair", "lamp", "bulb"]
+    owned = {(person, product) for person, _, product in rows}
+    assert not any((person, product) in owned for person, products in out.items() for product in products)

@@ -112,14 +112,6 @@ def test_rank_filter_limits_groups_before_the_window(spark, sf001):
     assert "WindowGroupLimit" in plan
 
 
-def test_dense_ids_number_each_value_once(spark):
-    from salesmart.operators.ids import dense_ids
-    df = spark.range(0, 5000, numPartitions=7).select((F.col("id") % 1234).cast("string").alias("k"))
-    ids = dense_ids(df, "k", "i").collect()
-    assert sorted(r.i for r in ids) == list(range(1234))
-    assert len({r.k for r in ids}) == 1234
-
-
 def test_hot_product_partition_is_split(spark):
     """One product on 90% of lines: adaptive execution splits its join partition."""
     from salesmart.sources.specs import SPECS
