@@ -197,3 +197,26 @@ def test_empty_inputs_for_models_streams_and_the_star_build(spark, empty):
     assert jobs.stream_order_status_counts(spark, empty).count() == 0
     report = refresh.build_star_schema(spark, empty, tempfile.mkdtemp(prefix="star-"), "empty_star")
     assert {r.object_name: r.row_count for r in report.collect()}["fact_sales"] == 0
+
+
+def test_dashboard_refresh_writes_every_table(spark, golden, tmp_path):
+    location = str(tmp_path / "dashboard")
+    headline = one(dashboard.refresh_sales_dashboard(spark, golden, location))
+    assert headline[:3] == (D("380.00"), 4, 95.0)
+
+    def rows(name):
+        return {tuple(r) for r in spark.read.parquet(f"{location}/{name}").collect()}
+
+    assert rows("headline") == {headline}
+    assert rows("top_states_by_revenue") == {("SP", D("310.00")), ("RJ", D("40.00")), (None, D("30.00"))}
+    assert rows("top_categories_by_revenue") == {("books", D("260.00")), ("Unknown", D("120.00"))}
+    assert rows("new_vs_returning") == {tuple(r) for r in dashboard.new_vs_returning(spark, golden).collect()}
+    assert rows("returning_customer_rate") == {tuple(r) for r in dashboard.returning_customer_rate(spark, golden).collect()}
+
+
+def test_empty_inputs_for_backlog_freight_risk_and_cash_flow(spark, empty):
+    from salesmart.plans import fulfilment, payments
+    assert fulfilment.open_orders_by_day(spark, empty).count() == 0
+    assert fulfilment.freight_by_distance_band(spark, empty).count() == 0
+    assert fulfilment.category_return_risk(spark, empty).count() == 0
+    assert payments.installment_cash_flow(spark, empty).count() == 0
