@@ -211,6 +211,32 @@ def open_orders_by_day_from(order_headers: DataFrame) -> DataFrame:
         F.coalesce(F.sum("change").over(Window.orderBy("day")), F.lit(0)).alias("n_open"))
 
 
+def delivery_promise_by_route_from(t: Marketplace, recent_days: int = 180, percent: int = 95) -> DataFrame:
+    """The delivery days each route kept for most past sales, and how recent sales fare against them.
+
+    A sale is an order's part from one seller.  Sales are counted per route
+    and number of days first, so the running count reads one row per day
+    count, however busy the route.
+    """
+    orders, items = star.valid_sales_filter(t.order_headers, t.order_items)
+    orders = star.join_customers(orders, t.customers).select(
+        "order_id", "customer_state", "order_purchase_timestamp", star.days_to_deliver().alias("days")).filter(F.col("days").isNotNull())
+    sales = star.join_items_orders(items.select("order_id", "seller_id"), orders).dropDuplicates(["order_id", "seller_id"])
+    latest = sales.select(F.max("order_purchase_timestamp")).scalar()
+    past = F.col("order_purchase_timestamp") < latest - F.expr(f"interval {recent_days} days")
+    route = ["seller_state", "customer_state"]
+    counts = sales.withColumn("past", past).join(seller_states(t.sellers), "seller_id", "left") \
+        .groupBy(*route, "days").agg(F.count_if("past").alias("past"), F.count_if(~F.col("past")).alias("recent"))
+    within = F.sum("past").over(Window.partitionBy(*route).orderBy("days"))
+    all_past = F.sum("past").over(Window.partitionBy(*route))
+    kept = counts.withColumn("enough", (all_past > 0) & (100 * within >= percent * all_past)) \
+        .withColumn("promise", F.min(F.when(F.col("enough"), F.col("days"))).over(Window.partitionBy(*route)))
+    return kept.groupBy(*route).agg(
+        F.sum("past").alias("n_past"), F.max("promise").alias("promise_days"), F.sum("recent").alias("n_recent"),
+        F.sum(F.when(F.col("days") <= F.col("promise"), F.col("recent")).when(F.col("promise").isNotNull(), 0)).alias("kept"),
+    ).select(*route, "n_past", "promise_days", "n_recent", F.try_divide(F.col("kept").cast("double"), F.col("n_recent")).alias("kept_share"))
+
+
 def delay_bucket(days_vs_estimated: Column) -> Column:
     return (F.when(days_vs_estimated < 0, "early")
             .when(days_vs_estimated == 0, "on_time")
@@ -338,6 +364,11 @@ def open_orders_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return open_orders_by_day_from(Marketplace(spark, folder).order_headers)
 
 
+def delivery_promise_by_route(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery days that each route kept for 95% of past sales, tested on recent ones."""
+    return delivery_promise_by_route_from(Marketplace(spark, folder))
+
+
 # Reference SQL (DuckDB dialect) over the raw tables, stating each result
 # independently of the Spark plan; the test suite compares the two.
 
@@ -487,3 +518,19 @@ SELECT day, count(*) FILTER (WHERE bought = day) AS n_purchased, count(*) FILTER
        count(*) FILTER (WHERE bought <= day AND (arrived IS NULL OR arrived > day)) AS n_open
 FROM days CROSS JOIN o GROUP BY day
 """
+
+DELIVERY_PROMISE_BY_ROUTE_SQL = f"""
+WITH home AS (SELECT seller_id, min(seller_state) AS seller_state FROM sellers GROUP BY 1),
+sale AS (SELECT DISTINCT order_id, seller_id, customer_state, order_purchase_timestamp AS bought, days_to_deliver AS days
+         FROM {_W} WHERE days_to_deliver IS NOT NULL),
+aged AS (SELECT seller_state, customer_state, days,
+                bought < (SELECT max(bought) FROM sale) - INTERVAL 180 DAY AS past FROM sale LEFT JOIN home USING (seller_id)),
+route AS (SELECT seller_state, customer_state, count(*) FILTER (WHERE past) AS n_past,
+                 quantile_disc(days, 0.95) FILTER (WHERE past) AS promise_days, count(*) FILTER (WHERE NOT past) AS n_recent
+          FROM aged GROUP BY 1, 2)
+SELECT r.*, (SELECT CAST(count(*) AS DOUBLE) FROM aged a
+             WHERE NOT past AND days <= promise_days AND a.seller_state IS NOT DISTINCT FROM r.seller_state
+               AND a.customer_state IS NOT DISTINCT FROM r.customer_state)
+            / CASE WHEN promise_days IS NOT NULL THEN nullif(n_recent, 0) END AS kept_share
+FROM route r
+"""
