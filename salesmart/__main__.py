@@ -18,17 +18,19 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.plans import (
-    approx, checks, dashboard, data_quality, fulfilment, models, payments, refresh, sales_analysis, star,
+    approx, checks, dashboard, data_quality, fulfilment, line_grain, models, payments, refresh, reviews, sales_analysis,
+    star,
 )
 from salesmart.session import build_session
 from salesmart.sources.warehouse import Warehouse
 from salesmart.streaming import jobs as streams
 
-MODULES = [star, checks, dashboard, sales_analysis, fulfilment, payments, data_quality, approx, models, streams]
+MODULES = [star, checks, dashboard, sales_analysis, fulfilment, payments, reviews, data_quality, line_grain, approx,
+           models, streams]
 
 
 def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Public ``(spark, folder)`` queries of the query modules, by name."""
+    """Public queries of the query modules by name: what needs only ``(spark, folder)``."""
     found = {}
     for module in MODULES:
         for name in getattr(module, "__dict__", {}):
@@ -36,7 +38,7 @@ def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
             if name.startswith("_") or not callable(fn) or getattr(fn, "__module__", None) != module.__name__:
                 continue
             code = getattr(fn, "__code__", None)
-            if code and code.co_argcount == 2 and code.co_varnames[:2] == ("spark", "folder"):
+            if code and code.co_argcount - len(fn.__defaults__ or ()) == 2 and code.co_varnames[:2] == ("spark", "folder"):
                 found[name] = fn
     found["build_star_schema"] = refresh.build_star_schema
     return dict(sorted(found.items()))

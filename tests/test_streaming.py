@@ -69,6 +69,36 @@ def test_status_counts_resume(spark, sf001):
     assert as_bag(final.collect()) == as_bag(order_status_counts_from(rows).collect())
 
 
+def test_hourly_revenue_resumes(spark, sf001):
+    rows = spark.read.parquet(os.path.join(sf001, "order_items.parquet"))
+    orders = spark.read.parquet(os.path.join(sf001, "order_headers.parquet"))
+    _, source = _arrivals(spark, sf001, "order_items")
+    staged = _stage(source, ["part0", "part1"])
+    work = tempfile.mkdtemp(prefix="stream-work-")
+    ck, target = os.path.join(work, "ck"), os.path.join(work, "log")
+    first = jobs.hourly_line_revenue(spark, staged, orders, checkpoint=ck, target=target, max_files_per_trigger=1)
+    lines_before = sum(r.n_lines for r in first.collect())
+    _add(staged, source, ["part2", "part3"])
+    final = jobs.hourly_line_revenue(spark, staged, orders, checkpoint=ck, target=target, max_files_per_trigger=1).collect()
+    times = orders.filter("order_purchase_timestamp IS NOT NULL").select("order_id", "order_purchase_timestamp").distinct()
+    hour = F.date_trunc("hour", "order_purchase_timestamp").cast("timestamp_ntz").alias("h")
+    expected = rows.join(times, "order_id").groupBy(hour).agg(F.count("*").alias("n"), F.sum("price").alias("revenue"))
+    assert 0 < lines_before < sum(r.n_lines for r in final)
+    assert as_bag((r.window_start, r.n_lines, r.revenue) for r in final) == as_bag(expected.collect())
+
+
+def test_review_scores_resume(spark, sf001):
+    rows, source = _arrivals(spark, sf001, "order_reviews")
+    staged = _stage(source, ["part0", "part1"])
+    work = tempfile.mkdtemp(prefix="stream-work-")
+    ck, target = os.path.join(work, "ck"), os.path.join(work, "log")
+    jobs.daily_review_scores(spark, staged, checkpoint=ck, target=target, max_files_per_trigger=1).collect()
+    _add(staged, source, ["part2", "part3"])
+    final = jobs.daily_review_scores(spark, staged, checkpoint=ck, target=target, max_files_per_trigger=1)
+    expected = rows.groupBy(F.to_date("review_creation_date").alias("d")).agg(F.count("*").alias("n"), F.avg("review_score").alias("mean"))
+    assert as_bag(final.collect()) == as_bag(expected.collect())
+
+
 def test_late_alerts_emit_once(spark, sf001):
     rows, source = _arrivals(spark, sf001, "order_headers")
     staged = _stage(source, ["part0", "part1", "part2", "part3"])
