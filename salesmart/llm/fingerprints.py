@@ -25,7 +25,7 @@ SPACE = r"[\x20\x09-\x0D]+"
 
 def _uniform(bits: Column) -> Column:
     """A number between 0 and 1 from the low 32 bits."""
-    return (bits.bitwiseAND(F.lit(0xFFFFFFFF)) + 0.5) / F.lit(float(1 << 32))
+    return (bits.bitwiseAND(F.lit(0xFFFFFFFF)) + 0.5) * F.lit(1 / (1 << 32))
 
 
 def gamma_draws(word: Column, sample: Column) -> tuple[Column, Column, Column]:
@@ -99,17 +99,18 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     words = parts.select("range", "place", "own", "edited", F.explode(F.split("part", SPACE)).alias("word")).where("word != ''") \
         .groupBy("range", "place", F.xxhash64("word").alias("word")).agg(F.sum("own").alias("own"), F.sum("edited").alias("edited"))
 
-    # Both texts use the same draws for a word, and the same sample where its weight is the same.
-    grouped = words.withColumn("log_own", F.log(F.greatest("own", F.lit(1)))).withColumn("log_edited", F.log(F.greatest("edited", F.lit(1)))) \
+    # Both texts use the same draws for a word, and one sample unless both have the word at different weights.
+    weight = F.when(F.col("own") > 0, F.col("own")).otherwise(F.col("edited"))
+    grouped = words.withColumn("log_weight", F.log(weight)).withColumn("log_edited", F.log(F.greatest("edited", F.lit(1)))) \
         .withColumn("group", F.explode(F.array(*map(F.lit, range(GROUPS)))))
     names = [(f"rate{k}", f"cost{k}", f"shift{k}") for k in range(PER_GROUP)]
     grouped = grouped.select("*", *[c.alias(name) for k, own in enumerate(names)
                                     for c, name in zip(gamma_draws(F.col("word"), F.col("group") * PER_GROUP + k), own)])
-    grouped = grouped.select("*", *[weighted_sample(F.col("word"), F.col("log_own"), *map(F.col, own)).alias(f"sample{k}")
+    grouped = grouped.select("*", *[weighted_sample(F.col("word"), F.col("log_weight"), *map(F.col, own)).alias(f"sample{k}")
                                     for k, own in enumerate(names)])
     draws = []
     for k, own in enumerate(names):
-        again = F.when(F.col("edited") == F.col("own"), F.col(f"sample{k}")) \
+        again = F.when(F.col("own").isin(0, F.col("edited")), F.col(f"sample{k}")) \
             .when(F.col("edited") > 0, weighted_sample(F.col("word"), F.col("log_edited"), *map(F.col, own)))
         draws += [F.min(F.when(F.col("own") > 0, F.col(f"sample{k}"))).alias(f"own{k}"), F.min(again).alias(f"edited{k}")]
     samples = grouped.groupBy("range", "place", "group").agg(*draws)
