@@ -19,8 +19,8 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    return neardup.without_near_duplicates(docs)
+    """Keep one document of each group linked by a similarity of 0.8 or more."""
+    return neardup.without_near_duplicates(docs, percent=80)
 
 
 def replace_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -30,10 +30,11 @@ from salesmart.llm.common import hash_runs, hash_words, read_table, stage
 from salesmart.llm.components import connected_components
 
 SHINGLE = 5
-#: Least similarity in hundredths.
+#: Least similarity in hundredths, unless the caller sets another.
 PERCENT = 85
 REGISTERS = 256
-BAND = 6
+#: How often a pair just similar enough may agree in no band.
+MISSED = 1e-8
 MANTISSA = 10
 
 
@@ -78,19 +79,26 @@ def sketch_classes(docs: DataFrame) -> DataFrame:
         .mapInArrow(run, "doc_id long, key long, key2 long, n_shingles long, registers binary")
 
 
-def band_keys(sketches: DataFrame) -> DataFrame:
+def band_length(percent: int) -> int:
+    """The most registers a band can have for pairs of this similarity to agree in one."""
+    fits = [n for n in range(1, 17) if (1 - (percent / 100) ** n) ** (REGISTERS // n) <= MISSED]
+    return max(fits, default=1)
+
+
+def band_keys(sketches: DataFrame, percent: int) -> DataFrame:
     """One row (id, band) for each band in which a sketch has a filled register."""
+    length = band_length(percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bands = REGISTERS // BAND
+        bands = REGISTERS // length
         for batch in batches:
             if not len(batch):
                 continue
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             registers = np.frombuffer(b"".join(batch.column(1).to_pylist()), dtype=np.uint16) \
-                .reshape(len(ids), REGISTERS)[:, :bands * BAND].reshape(len(ids), bands, BAND)
+                .reshape(len(ids), REGISTERS)[:, :bands * length].reshape(len(ids), bands, length)
             keys = np.broadcast_to(np.arange(bands, dtype=np.uint64), (len(ids), bands)).copy()
-            for k in range(BAND):
+            for k in range(length):
                 keys = (keys ^ registers[:, :, k]) * np.uint64(0x9E3779B97F4A7C15)
                 keys ^= keys >> np.uint64(31)
             filled = registers.any(axis=2)
@@ -111,18 +119,22 @@ def chance_collision(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (share(a) * share(b)).sum(axis=0) / (1 << MANTISSA)
 
 
-@F.pandas_udf(BooleanType())
-def may_be_similar(a: pd.Series, b: pd.Series, size_a: pd.Series, size_b: pd.Series) -> pd.Series:
+def may_be_similar(percent: int) -> Callable[..., Column]:
     """Whether the estimated similarity leaves the threshold within five standard errors."""
-    if not len(a):
-        return pd.Series([], dtype=bool)
-    x = np.frombuffer(b"".join(a), dtype=np.uint16).reshape(len(a), REGISTERS)
-    y = np.frombuffer(b"".join(b), dtype=np.uint16).reshape(len(a), REGISTERS)
-    filled = ((x > 0) | (y > 0)).sum(axis=1)
-    agree = ((x == y) & (x > 0)).sum(axis=1) / filled
-    chance = chance_collision(size_a.to_numpy(), size_b.to_numpy())
-    least = PERCENT / 100
-    return pd.Series((agree - chance) / (1 - chance) >= least - 5 * np.sqrt(least * (1 - least) / filled) - 1 / filled)
+    least = percent / 100
+
+    @F.pandas_udf(BooleanType())
+    def judge(a: pd.Series, b: pd.Series, size_a: pd.Series, size_b: pd.Series) -> pd.Series:
+        if not len(a):
+            return pd.Series([], dtype=bool)
+        x = np.frombuffer(b"".join(a), dtype=np.uint16).reshape(len(a), REGISTERS)
+        y = np.frombuffer(b"".join(b), dtype=np.uint16).reshape(len(a), REGISTERS)
+        filled = ((x > 0) | (y > 0)).sum(axis=1)
+        agree = ((x == y) & (x > 0)).sum(axis=1) / filled
+        chance = chance_collision(size_a.to_numpy(), size_b.to_numpy())
+        return pd.Series((agree - chance) / (1 - chance) >= least - 5 * np.sqrt(least * (1 - least) / filled) - 1 / filled)
+
+    return judge
 
 
 def shingle_arrays(docs: DataFrame) -> DataFrame:
@@ -136,19 +148,19 @@ def shingle_arrays(docs: DataFrame) -> DataFrame:
     return docs.select("id", F.col("text").cast("binary")).mapInArrow(run, "id long, shingles array<long>")
 
 
-def similar(shared: Column, a: Column, b: Column) -> Column:
-    return 100 * shared >= PERCENT * (a + b - shared)
+def similar(shared: Column, a: Column, b: Column, percent: int) -> Column:
+    return 100 * shared >= percent * (a + b - shared)
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole shingle sets are similar enough."""
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb"))
     return pairs.select("a", "b").join(left, "a").join(right, "b") \
-        .where(similar(F.size(F.array_intersect("sa", "sb")), F.size("sa"), F.size("sb"))).select("a", "b")
+        .where(similar(F.size(F.array_intersect("sa", "sb")), F.size("sa"), F.size("sb"), percent)).select("a", "b")
 
 
-def prefix_pairs(sets: DataFrame, labels: DataFrame) -> DataFrame:
+def prefix_pairs(sets: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
     """Pairs of different components that could be similar, by prefix and position filter.
 
     With shingles in order from rare to frequent, two similar sets share one
@@ -161,18 +173,18 @@ def prefix_pairs(sets: DataFrame, labels: DataFrame) -> DataFrame:
     place = Window.partitionBy("id").orderBy("often", "s")
     kept = shared.withColumn("own", F.col("n") - F.count("*").over(Window.partitionBy("id"))) \
         .withColumn("at", F.col("own") + F.row_number().over(place)) \
-        .where(F.col("at") <= F.col("n") - F.ceil(F.col("n") * PERCENT / 100) + 1) \
+        .where(F.col("at") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1) \
         .join(labels, "id").select("id", "n", "s", "at", "component")
     a = kept.select(*[F.col(c).alias(f"{c}_a") for c in kept.columns])
     b = kept.select(*[F.col(c).alias(f"{c}_b") for c in kept.columns])
     longest = 1 + F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))
     return a.join(b, (F.col("s_a") == F.col("s_b")) & (F.col("id_a") < F.col("id_b")) & (F.col("component_a") != F.col("component_b"))
-                  & similar(longest, F.col("n_a"), F.col("n_b"))) \
+                  & similar(longest, F.col("n_a"), F.col("n_b"), percent)) \
         .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Group documents (doc_id, text) that are linked by a similarity of 0.85 or more.
+def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """Group documents (doc_id, text) that are linked by a similarity of ``percent`` hundredths or more.
 
     Returns doc_id, n_shingles, component_id (the smallest doc_id that links
     reach) and kept (whether that is the document itself).  Null and empty
@@ -187,27 +199,27 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     heads = stage(filled.join(classes, ["key", "key2"]).where("doc_id = id").dropDuplicates(["id"])
                   .select("id", "n_shingles", "registers"), "class-sketches")
 
-    bands = stage(band_keys(heads), "bands")
+    bands = stage(band_keys(heads, percent), "bands")
     hubs = bands.groupBy("band").agg(F.min("id").alias("hub"), F.count("*").alias("members")).where("members > 1")
     buckets = stage(bands.join(hubs, "band").select("id", "band", "hub", "members"), "buckets")
     pairs = buckets.where("id > hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
     near = pairs.join(heads.select(F.col("id").alias("a"), F.col("registers").alias("ra"), F.col("n_shingles").alias("na")), "a") \
         .join(heads.select(F.col("id").alias("b"), F.col("registers").alias("rb"), F.col("n_shingles").alias("nb")), "b") \
-        .where(similar(F.least("na", "nb"), F.col("na"), F.col("nb"))) \
-        .where(may_be_similar("ra", "rb", "na", "nb")).select("a", "b")
+        .where(similar(F.least("na", "nb"), F.col("na"), F.col("nb"), percent)) \
+        .where(may_be_similar(percent)("ra", "rb", "na", "nb")).select("a", "b")
     near = stage(near, "near")
     crowd = buckets.where("members > 2").select("id").distinct()
     wanted = near.select(F.col("a").alias("id")).union(near.select("b")).union(crowd).distinct()
     sets = stage(shingle_arrays(texts.withColumnRenamed("doc_id", "id").join(wanted, "id", "left_semi").dropDuplicates(["id"])), "sets")
-    links = stage(confirmed(near, sets), "links")
+    links = stage(confirmed(near, sets, percent), "links")
 
     components = connected_components(links)
     labelled = buckets.where("members > 2 and id != hub").join(components.withColumnRenamed("node", "id"), "id", "left") \
         .select("band", "id", "hub", F.coalesce("component", "id").alias("component"))
     mixed = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     unsettled = stage(labelled.join(mixed.select("band"), "band", "left_semi").select("id", "component").distinct(), "unsettled")
-    more = prefix_pairs(sets.join(unsettled.select("id"), "id", "left_semi"), unsettled)
-    added = stage(confirmed(more, sets), "more-links")
+    more = prefix_pairs(sets.join(unsettled.select("id"), "id", "left_semi"), unsettled, percent)
+    added = stage(confirmed(more, sets, percent), "more-links")
     if not added.isEmpty():
         components = connected_components(links.union(added))
 
@@ -218,12 +230,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         (F.coalesce("linked", "doc_id") == F.col("doc_id")).alias("kept"))
 
 
-def without_near_duplicates(docs: DataFrame) -> DataFrame:
+def without_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The rows of ``docs`` of which no earlier near-duplicate exists."""
-    gone = near_duplicates(docs).where("not kept").select("doc_id")
+    gone = near_duplicates(docs, percent).where("not kept").select("doc_id")
     return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
 
 
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document."""
-    return near_duplicates(read_table(spark, folder, "documents"))
+    return near_duplicates(read_table(spark, folder, "documents"), percent=85)

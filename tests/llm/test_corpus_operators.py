@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from salesmart.llm import fingerprints, mixing, nearest, neardup, packing, passages, quality, surrogates, toxicity, urls
 from salesmart.llm.char_counts import SYMBOLS
 
@@ -51,6 +52,17 @@ def test_near_duplicates_match_brute_force(docs, texts):
     assert found == {i: (len(s), group[i], group[i] == i) for i, s in sets.items()}
 
 
+def test_pipeline_drops_copies_of_similarity_080(spark):
+    # Made-up texts that share 83 of 100 shingles, 43 of 53 and 39 of 50.
+    rows = []
+    for k, (shared, own_a, own_b) in enumerate(((87, 8, 9), (47, 5, 5), (43, 5, 6))):
+        rows += [(2 * k + j, " ".join([f"w{k}x{i}" for i in range(shared)] + [f"v{k}y{j}z{i}" for i in range(own)]))
+                 for j, own in enumerate((own_a, own_b))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r["doc_id"] for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()} == {0, 2, 4, 5}
+    assert neardup.without_near_duplicates(docs).count() == 6
+
+
 def test_repeated_passages_match_brute_force(docs, texts):
     seen, want = set(), {}
     for i, t in texts:
