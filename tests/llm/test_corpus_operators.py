@@ -192,6 +192,18 @@ def test_quality_and_toxicity_on_made_up_labels(spark):
     assert all((scores[i] >= 0.5) == bad for i, _, _, bad in rows)
 
 
+def test_usual_words_in_senseless_order_are_less_likely(spark):
+    # Made-up sentences, and the same words shuffled.
+    rng = random.Random(6)
+    words = ["".join(rng.choice("aeiou" if k % 2 else "lmnrst") for k in range(6)) for _ in range(200)]
+    text = lambda: [words[(start + k) % 200] for start in (rng.randrange(200) for _ in range(4)) for k in range(15)]
+    rows = [(i, " ".join(text()), "en") for i in range(220)]
+    rows += [(1000 + i, " ".join(rng.sample(t.split(), 60)), "en") for i, t, _ in rows[200:]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    accepted = {r["doc_id"]: r["accepted"] for r in quality.judge_quality(docs, docs.where("doc_id < 200").select("doc_id")).collect()}
+    assert sum(accepted[i] for i in range(200, 220)) >= 18 and not any(accepted[1200 + i] for i in range(20))
+
+
 @pytest.mark.parametrize("run", [
     neardup.near_duplicates, passages.without_repeats, fingerprints.fingerprint_edits, mixing.mixed_documents, urls.filter_urls,
     lambda d: packing.pack_documents(d, packing.default_tokenizer()), lambda d: surrogates.with_surrogates(d, "k"),
