@@ -67,9 +67,7 @@ def filter_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES) ->
     rule, says = longest_rule(F.col("host"), F.col("path"), rules)
     judged = parts.withColumn("rule", rule).withColumn("says", says) \
         .withColumn("held_out", F.pmod(F.xxhash64("url"), F.lit(HELD_OUT)) == 0)
-    # Hosts are mostly names of their own, so the models read what follows them.
-    text = F.regexp_replace("url", r"(?s)^.*?://[^/?#]*", "")
-    taught = judged.where("says is not null and not held_out").select((F.col("says") == "allow").cast("int").alias("label"), text.alias("text"))
+    taught = judged.where("says is not null and not held_out").select((F.col("says") == "allow").cast("int").alias("label"), F.col("url").alias("text"))
     counts = stage(count_ngrams(taught, url_alphabet(), ORDER), "url-ngrams")
     allowed, blocked = (dense(counts, label, ORDER) for label in (1, 0))
     model = pages.sparkSession.sparkContext.broadcast((markov(allowed) - markov(blocked)).ravel().astype(np.float32))
@@ -84,7 +82,7 @@ def filter_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES) ->
                 yield pa.RecordBatch.from_arrays([*(c[part] for c in batch.columns[:-1]), pa.array(sums / sizes)],
                                                  names=[*batch.schema.names[:-1], "score"])
 
-    columns = judged.select(F.col("page_id").cast("long"), "host", "path", "rule", "says", "held_out", text.cast("binary").alias("text"))
+    columns = judged.select(F.col("page_id").cast("long"), "host", "path", "rule", "says", "held_out", F.col("url").cast("binary").alias("text"))
     scored = columns.mapInArrow(run, "page_id long, host string, path string, rule string, says string, held_out boolean, score double")
     threshold = best_threshold(scored.where("held_out and says is not null")) if allowed.any() and blocked.any() else float("-inf")
     return scored.select("page_id", "host", "path", "rule",
@@ -106,7 +104,9 @@ def best_threshold(scored: DataFrame) -> float:
     right = np.append(0, np.cumsum(block)) / max(block.sum(), 1) + np.append(allow[::-1].cumsum()[::-1], 0) / max(allow.sum(), 1)
     best = np.flatnonzero(right >= right.max() - 1e-12)
     at = best[len(best) // 2]
-    return (bins[at]["bin"] if at < len(bins) else bins[-1]["bin"] + 1) / 100
+    # Halfway between the nearest scores, so that neither kind is favoured where none was seen.
+    above = bins[at]["bin"] if at < len(bins) else bins[-1]["bin"] + 1
+    return (above + (bins[at - 1]["bin"] + 1 if at else above)) / 200
 
 
 def judge_pages(spark: SparkSession, folder: str) -> DataFrame:

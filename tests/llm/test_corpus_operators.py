@@ -160,6 +160,15 @@ def test_url_rules(spark):
                      3: ("", "", None), 4: ("", "", None), 5: ("b.com", "/de/", "com/de/"), 6: ("porg", "/", None)}
 
 
+def test_urls_without_rule_are_judged_by_host_too(spark):
+    # Made-up URLs: hosts of one kind are blocked by rule, those of the other allowed.
+    rows = [f"http://{name}{i}.example.com/{lang}/{i}" for i in range(200) for name, lang in (("casino-win", "de"), ("library", "fr"))]
+    rows += ["http://casino-win.example.net/1", "http://library.example.net/1"]
+    pages = spark.createDataFrame(list(enumerate(rows)), "page_id long, url string")
+    found = {r["page_id"]: (r["rule"], r["verdict"]) for r in urls.filter_urls(pages).where("page_id >= 400").collect()}
+    assert found == {400: (None, "block"), 401: (None, "allow")}
+
+
 def test_surrogates_are_consistent_and_distinct(spark):
     # All personal data here is made up for the test.
     texts = [f"Write to p{i}@mail.example.org or +1 (555) 010-{i:04d}, card 49{i:014d}." for i in range(200)]
