@@ -1,15 +1,23 @@
 """Replace personal data by surrogates of the same kind and format.
 
-E-mail addresses, telephone, card and IP numbers, secret tokens and names are
-found by pattern.  A keyed hash of each distinct value makes its surrogate, so
+E-mail addresses, telephone, card, bank account and IP numbers, secret tokens
+and names are found by pattern.  A keyed hash of each distinct value makes its surrogate, so
 a value gets the same one wherever it occurs.  Surrogates that two values
 share, or that equal a value of the corpus, are drawn again until all differ.
 
+Not found are: names without a title or a listed given name before them, postal
+addresses, dates of birth, national identity numbers, local telephone numbers
+without area code, and secrets that are neither long hexadecimal numbers nor
+named by what stands before them, or that have no digit.
+
 Everything is DataFrame operations.  Only texts with findings are shuffled.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,24 +29,38 @@ FEMALE = ("Anna Maria Emma Julia Laura Sarah Lisa Sophie Marie Claire Camille El
 MALE = ("John Peter Paul Thomas Michael David James Robert William Daniel Hans Stefan Klaus Pierre Jean Luc Carlos Jose Juan Miguel "
         "Иван Сергей Дмитрий Алексей Николай").split()
 TITLES = "Mr|Mrs|Ms|Dr|Herr|Frau|Monsieur|Madame|Señor|Señora|Господин|Госпожа"
-GIVEN = "|".join(FEMALE + MALE)
 FAMILY = r"\p{Lu}[\p{L}'’-]{1,30}"
 
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
 PHONE = r"(?<![\d+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\d)"
 ADDRESS = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
 CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
+#: Area code in brackets, or three groups as in North America, or a leading 0.
+NATIONAL = (r"(?<![\p{L}\p{N}+.-])(?:\(\d{2,5}\)[ .-]?\d{3,4}(?:[ .-]?\d{2,4}){1,2}|\d{3}[ .-]\d{3}[ .-]\d{4}|0\d(?:[ .-]\d\d){4}"
+            r"|0\d[ -]\d{4}[ -]\d{4}|0\d{2,4}[ /-]\d{3,4}(?:[ -]?\d{2,4}){1,2})(?![\p{L}\p{N}])")
+IBAN = r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?(?![\p{L}\p{N}])"
+ADDRESS6 = (r"(?<![\p{L}\p{N}:.])(?=[\p{XDigit}:]*\d)(?:(?:\p{XDigit}{1,4}:){7}\p{XDigit}{1,4}"
+            r"|(?:\p{XDigit}{1,4}(?::\p{XDigit}{1,4}){0,6})?::(?:\p{XDigit}{1,4}(?::\p{XDigit}{1,4}){0,6})?)(?![\p{L}\p{N}:])")
+#: What a word such as token or api_key before it names as a secret.
+NAMED = (r"(?<=[=:][ \"']{0,2})(?<=(?i:token|key|secret|password|passwd|pwd)[\"']?\s?[=:][ \"']{0,2})"
+         r"(?=[\w./+~-]*\d)[\w./+~-]{7,255}[\w/+~-]=*")
 SECRET = r"(?<![\p{L}\p{N}])(?=\p{XDigit}*\d)\p{XDigit}{24,128}(?![\p{L}\p{N}])"
-NAME = (rf"(?=\p{{Lu}})\b(?:(?:{GIVEN})(?= {FAMILY})|(?<=\b(?:{GIVEN}) ){FAMILY}|(?<=\b(?:{TITLES})\.? ){FAMILY})")
-PATTERN = "|".join((EMAIL, PHONE, ADDRESS, CARD, SECRET, NAME))
-#: Quick to search for, and found in every text that PATTERN fits.
-HINT = rf"[@\d]|(?=\p{{Lu}})(?:{GIVEN}|{TITLES})\.? \p{{Lu}}"
 
-KINDS = (("email", "@"), ("phone", r"^\+"), ("address", r"^\d+\.\d+\.\d+\.\d+$"), ("card", r"^[\d -]+$"), ("secret", r"^(?=.*\d)\p{XDigit}{24,}$"))
 
+def patterns(given: Sequence[str]) -> tuple[str, str]:
+    """What fits all personal data, and a pattern quick to search for that is in every such text."""
+    names = "|".join(map(re.escape, given))
+    name = rf"(?=\p{{Lu}})\b(?:(?:{names})(?= {FAMILY})|(?<=\b(?:{names}) ){FAMILY}|(?<=\b(?:{TITLES})\.? ){FAMILY})"
+    return "|".join((EMAIL, NAMED, PHONE, IBAN, ADDRESS6, ADDRESS, CARD, NATIONAL, SECRET, name)), \
+        rf"[@\d]|(?=\p{{Lu}})(?:{names}|{TITLES})\.? \p{{Lu}}"
+
+
+KINDS = (("email", "@"), ("phone", r"^\+"), ("address", r"^\d+\.\d+\.\d+\.\d+$"), ("card", r"^\d(?:[ -]?\d){12,18}$"),
+         ("secret", r"^(?=.*\d)\p{XDigit}{24,}$"), ("iban", f"^{IBAN}$"), ("address6", f"^{ADDRESS6}$"), ("other number", r"\d"))
 
-def kind_of(value: Column) -> Column:
-    kind = F.when(value.isin(*FEMALE), "female").when(value.isin(*MALE), "male").otherwise("family")
+
+def kind_of(value: Column, female: Sequence[str], male: Sequence[str]) -> Column:
+    kind = F.when(value.isin(*female), "female").when(value.isin(*male), "male").otherwise("family")
     for name, pattern in reversed(KINDS):
         kind = F.when(value.rlike(pattern), name).otherwise(kind)
     return kind
@@ -65,6 +87,15 @@ def with_check_digit(number: Column) -> Column:
     return F.concat(F.substring(number, F.lit(1), F.char_length(number) - 1), F.pmod(10 - total % 10, F.lit(10)).cast("string"))
 
 
+def with_account_check(account: Column) -> Column:
+    """Set the third and fourth character so that the bank account number passes its check."""
+    plain = F.replace(account, F.lit(" "), F.lit(""))
+    turned = F.concat(F.substring(plain, F.lit(5), F.char_length(plain)), F.substring(plain, F.lit(1), F.lit(2)), F.lit("00"))
+    values = F.transform(F.split(turned, ""), lambda c: F.coalesce(F.conv(c, 36, 10).cast("int"), F.lit(0)))
+    left = F.aggregate(values, F.lit(0), lambda a, v: (a * F.when(v > 9, 100).otherwise(10) + v) % 97)
+    return F.concat(F.substring(account, F.lit(1), F.lit(2)), F.lpad((98 - left).cast("string"), 2, "0"), F.substring(account, F.lit(5), F.char_length(account)))
+
+
 def new_name(noise: Column, attempt: Column, ending: str, cyrillic: Column) -> Column:
     """A pronounceable name; later attempts are longer, so there is always a free one."""
     def spell(consonants: str, vowels: str, end: str) -> Column:
@@ -87,6 +118,10 @@ def surrogate(value: Column, kind: Column, attempt: Column, key: str) -> Column:
     return F.when(kind == "email", F.concat(same_format(F.regexp_extract(value, "^([^@]*@[^.]*)", 1), noise), F.lit(".example.com"))) \
         .when(kind == "phone", F.concat(head, same_format(rest, noise))) \
         .when(kind == "address", F.concat_ws(".", *[o.cast("string") for o in octets])) \
+        .when(kind == "address6", F.concat_ws(":", F.lit("2001:db8"), *[F.substring(noise, F.lit(1 + 4 * k), F.lit(4)) for k in range(6)])) \
+        .when(kind == "iban", with_account_check(F.concat(F.substring(value, F.lit(1), F.lit(2)),
+                                                          same_format(F.substring(value, F.lit(3), F.char_length(value)), noise)))) \
+        .when(kind == "other number", same_format(value, noise)) \
         .when(kind == "card", with_check_digit(same_format(value, noise))) \
         .when(kind == "secret", F.when(value.rlike("[A-F]"), F.upper(F.substring(F.concat(noise, noise), F.lit(1), F.char_length(value))))
               .otherwise(F.substring(F.concat(noise, noise), F.lit(1), F.char_length(value)))) \
@@ -95,12 +130,12 @@ def surrogate(value: Column, kind: Column, attempt: Column, key: str) -> Column:
         .otherwise(new_name(noise, attempt, "ler/лер", cyrillic))
 
 
-def assign_surrogates(values: DataFrame, key: str) -> DataFrame:
+def assign_surrogates(values: DataFrame, key: str, female: Sequence[str] = FEMALE, male: Sequence[str] = MALE) -> DataFrame:
     """Give each distinct value a surrogate that no other value has and that is no value itself."""
     values = stage(values.where("value is not null").distinct(), "private-values")
     rows = values.withColumn("attempt", F.lit(0))
     while True:
-        drawn = rows.withColumn("surrogate", surrogate(F.col("value"), kind_of(F.col("value")), F.col("attempt"), key))
+        drawn = rows.withColumn("surrogate", surrogate(F.col("value"), kind_of(F.col("value"), female, male), F.col("attempt"), key))
         rank = F.row_number().over(Window.partitionBy("surrogate").orderBy("attempt", "value"))
         drawn = stage(drawn.withColumn("rank", rank)
                       .join(values.select(F.col("value").alias("surrogate"), F.lit(True).alias("real")).distinct(), "surrogate", "left")
@@ -110,22 +145,24 @@ def assign_surrogates(values: DataFrame, key: str) -> DataFrame:
         rows = drawn.select("value", (F.col("attempt") + F.col("again").cast("int")).alias("attempt"))
 
 
-def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
+def with_surrogates(docs: DataFrame, key: str, female: Sequence[str] = FEMALE, male: Sequence[str] = MALE) -> DataFrame:
     """Replace the personal data in the text column of ``docs``.
 
     Other columns pass through, and _replaced is added with the number of
     replacements.  Null and empty texts stay as they are.  Repeated rows are
-    treated alike.  Another ``key`` gives other surrogates.
+    treated alike.  Another ``key`` gives other surrogates.  ``female`` and
+    ``male`` are the given names that reveal a name.
     """
+    pattern, hint = patterns([*female, *male])
     text = F.col("text")
-    has_any = F.coalesce(text.rlike(HINT) & text.rlike(PATTERN), F.lit(False))
-    found = F.regexp_extract_all(text, F.lit(PATTERN), 0)
+    has_any = F.coalesce(text.rlike(hint) & text.rlike(pattern), F.lit(False))
+    found = F.regexp_extract_all(text, F.lit(pattern), 0)
     marks = [F.xxhash64("text").alias("_mark1"), F.xxhash64("text", F.lit(1)).alias("_mark2")]
     values = stage(docs.where(has_any).select(*marks, F.explode(F.array_distinct(found)).alias("value")).distinct(), "private-data")
-    known = values.join(assign_surrogates(values.select("value"), key), "value") \
+    known = values.join(assign_surrogates(values.select("value"), key, female, male), "value") \
         .groupBy("_mark1", "_mark2").agg(F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("_surrogates"))
     new = F.transform(found, lambda v: F.element_at("_surrogates", v))
-    replaced = F.array_join(F.zip_with(F.split(text, PATTERN, -1), new, lambda between, s: F.concat(between, F.coalesce(s, F.lit("")))), "")
+    replaced = F.array_join(F.zip_with(F.split(text, pattern, -1), new, lambda between, s: F.concat(between, F.coalesce(s, F.lit("")))), "")
     dirty = docs.where(has_any).select("*", *marks).join(known, ["_mark1", "_mark2"]).withColumn("_replaced", F.size(found))
     return docs.where(~has_any).withColumn("_replaced", F.lit(0)) \
         .unionByName(dirty.withColumn("text", replaced).select(*docs.columns, "_replaced"))

@@ -181,6 +181,20 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert all(f"p{i}@" not in found[i] and f"49{i:014d}" not in found[i] for i in range(200))
 
 
+def test_surrogates_for_more_formats(spark):
+    # All numbers, keys and names here are made up for the test.
+    private = ["(555) 010-1234", "555-010-1234", "030 1234567", "01 23 45 67 89", "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432",
+               "2001:db8::8a2e:370:7334", "fe80:0:0:0:1:2:3:4", "token = zq_Live-93kXw", 'api_key: "Zx81/pQ+77aa"', "Oluwaseun Adeyemi"]
+    plain = ["on 01.02.2024 10:30:45", "pages 100-200", "std::vector", "the key: nothing", "in 2024 and 2025"]
+    docs = spark.createDataFrame(list(enumerate(f"Here {t} ends." for t in private + plain)), "doc_id long, text string")
+    found = {r["doc_id"]: r["text"] for r in surrogates.with_surrogates(docs, "key", male=[*surrogates.MALE, "Oluwaseun"]).collect()}
+    for k, t in enumerate(private):
+        assert t not in found[k] and found[k].startswith("Here ") and found[k].endswith(" ends."), found[k]
+    assert [found[len(private) + k] for k in range(len(plain))] == [f"Here {t} ends." for t in plain]
+    account = found[4][5:-6].replace(" ", "")
+    assert int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
+
+
 def test_language_model_sums_to_one():
     counts = np.random.default_rng(0).poisson(0.05, (SYMBOLS,) * 3).astype(np.float32)
     assert np.allclose(np.exp(quality.kneser_ney(counts)).sum(axis=-1), 1, atol=1e-3)
