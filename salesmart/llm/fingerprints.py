@@ -5,7 +5,8 @@ for every word, two gamma variables and a uniform one from a hash of the
 word, turns the weight into a level, and keeps the word and level of the
 smallest draw.  Two documents agree in a sample with a probability equal to
 their generalised Jaccard similarity, so the share of equal samples
-estimates it.
+estimates it.  With 64 samples its standard error is at most 0.0625, and 0.05
+at a similarity of 0.8.
 
 Everything is DataFrame operations: a minimum per sample over exploded words.
 """
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from salesmart.llm.common import read_table, shuffle_width
 
 #: Samples of a fingerprint: so many groups of four.
-GROUPS = 8
+GROUPS = 16
 PER_GROUP = 4
 SPACE = r"[\x20\x09-\x0D]+"
 

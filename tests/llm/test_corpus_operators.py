@@ -96,6 +96,7 @@ def test_fingerprints_estimate_weighted_jaccard(spark):
             a, b = Counter(t.split()), Counter(other.split())
             errors.append(near - (sum((a & b).values()) / max(sum((a | b).values()), 1) if a or b else 1))
     assert abs(np.mean(errors)) < 0.05 and np.std(errors) < 0.15
+    assert any(r["near_edited"] * 32 % 1 for r in found.values()), "likeness moves in steps finer than 1/32"
 
 
 def test_mix_meets_targets_and_repeats_itself(spark):
