@@ -25,7 +25,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.common import mix64, stage, word_count
+from salesmart.llm.common import join_facts, mix64, stage, word_count
 from salesmart.llm.running import running_sums
 
 #: Rows of the sketch; a shared cell in all of them sends a lone prefix to the exact way.
@@ -36,8 +36,6 @@ MOST_CELLS = 1 << 26
 BLOCK = 1 << 16
 #: Cells that a task holds before it passes them on.
 HELD_CELLS = 1 << 23
-#: A key that more than one in so many rows has is joined by broadcast.
-HOT_SHARE = 10_000
 
 DIGEST = ["depth", "p1", "p2"]
 
@@ -114,19 +112,6 @@ def screened(prefixes: DataFrame, bits: Broadcast, width: int) -> DataFrame:
         run, "conv_id long, depth long, p1 long, p2 long, q1 long, q2 long, words long, last boolean, alone boolean, parent_alone boolean")
 
 
-def join_facts(rows: DataFrame, facts: DataFrame, on: list[str], rows_each: str) -> DataFrame:
-    """Left join of ``rows`` with one row of ``facts`` for each key, of which ``rows_each`` tells how common it is.
-
-    Keys that very many rows have can't be more than ``HOT_SHARE``; those are
-    broadcast, so that no task gets all rows of one.
-    """
-    least = (facts.agg(F.sum(rows_each)).first()[0] or 0) // HOT_SHARE
-    hot = facts.where(F.col(rows_each) > least)
-    common = rows.join(F.broadcast(hot), on)
-    rest = rows.join(F.broadcast(hot), on, "left_anti").join(facts.where(F.col(rows_each) <= least), on, "left")
-    return common.unionByName(rest)
-
-
 def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> PrefixTrie:
     """Build the trie of ``turns`` (conv_id, turn, role, text).
 
