@@ -58,3 +58,47 @@ def test_parts_bind_columns_by_their_own_header(spark, tmp_path):
 def test_numbers_round_once(spark):
     values = spark.createDataFrame([("1.0049999999999999",), ("1.005",)], "v string")
     assert [str(r[0]) for r in values.select(lenient_decimal("v", 12, 2, "v")).collect()] == ["1.00", "1.01"]
+
+
+ATTACH = """
+import sys
+from salesmart.session import build_session
+from salesmart.sources.warehouse import Warehouse
+spark = build_session(master="local[2]", shuffle_partitions=2, extra_conf={"spark.sql.warehouse.dir": sys.argv[2]})
+assert Warehouse(spark, sys.argv[1], namespace="other").attach() == ["parted", "plain"]
+assert sorted(map(tuple, spark.table("parted").collect())) == [("x", 1), ("y", 2)]
+assert spark.table("plain").columns == ["id"] and spark.table("plain").count() == 3
+"""
+
+
+def test_plain_names_work_in_another_process(spark, tmp_path):
+    from salesmart.sources.warehouse import Warehouse
+
+    wh = Warehouse(spark, str(tmp_path / "wh"), namespace="attached")
+    wh.replace("plain", spark.range(5))
+    wh.replace("plain", spark.range(3))
+    wh.replace("parted", spark.createDataFrame([("x", 1), ("y", 2)], "day string, id int"), ["day"])
+    wh.stage("plain", spark.range(9))  # written but never published
+    subprocess.run([sys.executable, "-c", ATTACH, wh.location, str(tmp_path / "catalog")], check=True,
+                   cwd=tmp_path, env=os.environ | {"PYTHONPATH": os.pathsep.join(sys.path)})
+
+
+def test_extracts_in_a_folder_with_a_space(spark, tmp_path):
+    from salesmart.plans import refresh
+    from salesmart.sources.specs import SPECS
+    from salesmart.sources.warehouse import Warehouse
+
+    folder = tmp_path / "new files 100%25"
+    folder.mkdir()
+    (folder / "sellers.csv").write_text("seller_id,seller_zip_code_prefix,seller_city,seller_state\ns1,1,a,SP\n")  # made up
+    wh = Warehouse(spark, str(tmp_path / "wh"), namespace="spaced")
+    assert refresh.load_table(spark, str(folder), SPECS["sellers"], wh).status == "loaded"
+    assert refresh.load_table(spark, str(folder), SPECS["customers"], wh).status == "skipped"
+
+
+def test_times_round_to_whole_seconds(spark):
+    from salesmart.sources.extracts import coerce_timestamp
+
+    times = ["2018-01-02 10:00:00.700", "2018-01-02 10:00:00.499", "2017-12-31 23:59:59.5", "1969-12-31 10:00:00", "junk", None]
+    found = [r[0] for r in spark.createDataFrame([(t,) for t in times], "t string").select(coerce_timestamp("t").cast("string")).collect()]
+    assert found == ["2018-01-02 10:00:01", "2018-01-02 10:00:00", "2018-01-01 00:00:00", "1969-12-31 10:00:00", None, None]
