@@ -60,11 +60,12 @@ def clean_comment(c: str | Column) -> Column:
     return flatten_line_breaks(blank_to_null(c))
 
 
-def name_form(c: str | Column) -> Column:
-    """Spelling-free form of a place name.
+def name_form(c: str | Column, inner_spaces: bool = False) -> Column:
+    """Spelling-free form of a place or category name.
 
     Canonical decomposition with combining marks removed, lower case,
-    surrounding white space trimmed and inner runs collapsed to one space.
+    surrounding white space trimmed and inner runs collapsed to one space;
+    with ``inner_spaces`` only trailing spaces are removed.
     Spark has no Unicode normalisation function, so this one step runs as
     an Arrow-batched pandas UDF; callers apply it to distinct spellings.
     The UDF body is a closure, so it ships to the workers by value.
@@ -74,7 +75,7 @@ def name_form(c: str | Column) -> Column:
         def one(value: str) -> str:
             decomposed = unicodedata.normalize("NFD", value)
             unmarked = "".join(ch for ch in decomposed if not unicodedata.category(ch).startswith("M"))
-            return " ".join(unmarked.lower().split())
+            return unmarked.lower().rstrip(" ") if inner_spaces else " ".join(unmarked.lower().split())
 
         return values.map(one, na_action="ignore")
 

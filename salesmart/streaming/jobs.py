@@ -33,7 +33,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from salesmart.functions.text import LOOSE_COLLATION, is_delivered, loose_key
-from salesmart.functions.time import whole_days
+from salesmart.functions.time import month_start, whole_days
 from salesmart.session import checkpoint_dir, new_scratch_path
 from salesmart.sources.specs import SPECS
 from salesmart.sources.tables import read_table, table_path
@@ -163,6 +163,25 @@ def review_score_by_day(reviews: DataFrame) -> DataFrame:
     )
 
 
+def credited_lines(lines: DataFrame, orders: DataFrame, collation: str = LOOSE_COLLATION) -> DataFrame:
+    """Each line of a delivered order once, whichever of the two arrives first.
+
+    Both streams wait for each other as state, without a time limit, so a line
+    is never lost because its order comes late.
+    """
+    lines = lines.select("order_id", "order_item_id", "seller_id", "price").dropDuplicates(["order_id", "order_item_id"])
+    delivered = orders.filter(is_delivered("order_status", collation) & F.col("order_delivered_customer_date").isNotNull()) \
+        .select("order_id", F.col("order_delivered_customer_date").cast("date").alias("credit_date")).dropDuplicates(["order_id"])
+    return lines.join(delivered, "order_id")
+
+
+def purchase_months(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each month in which a person bought, once."""
+    people = customers.select("customer_id", "customer_unique_id")
+    return orders.filter(F.col("order_purchase_timestamp").isNotNull()).join(people, "customer_id") \
+        .select("customer_unique_id", month_start("order_purchase_timestamp").alias("month")).dropDuplicates(["customer_unique_id", "month"])
+
+
 # Jobs: a defined stream and sink, then drained or started ---------------------------
 
 @dataclass(frozen=True)
@@ -242,6 +261,18 @@ def daily_review_scores_job(spark: SparkSession, source: str, glob: str | None =
     return _change_log_job(stream, checkpoint, target)
 
 
+def seller_credits_job(spark: SparkSession, lines: DataFrame, orders: DataFrame, checkpoint: str | None = None,
+                       target: str | None = None) -> StreamJob:
+    """``lines`` and ``orders`` are streams of arriving rows."""
+    return _append_job(credited_lines(lines, orders), *_paths(spark, "seller-credits", checkpoint, target))
+
+
+def purchase_months_job(spark: SparkSession, orders: DataFrame, customers: DataFrame, checkpoint: str | None = None,
+                        target: str | None = None) -> StreamJob:
+    """``orders`` is a stream of arriving rows; ``customers`` is a table."""
+    return _append_job(purchase_months(orders, customers), *_paths(spark, "purchase-months", checkpoint, target))
+
+
 # Final state of each job: the target table, or the change log's current state.
 
 def orders_table(spark: SparkSession, job: StreamJob) -> DataFrame:
@@ -263,6 +294,24 @@ def review_scores_state(spark: SparkSession, job: StreamJob) -> DataFrame:
                         F.try_divide(F.col("_score_sum").cast("double"), F.col("_score_n")).alias("average_score"))
 
 
+def seller_credits_state(spark: SparkSession, job: StreamJob) -> DataFrame:
+    """Lines and amount credited to each seller by day of delivery."""
+    return read_output(spark, job.target, job.schema).groupBy("seller_id", "credit_date").agg(
+        F.count("*").alias("n_lines"), F.sum("price").cast("decimal(22,2)").alias("amount"))
+
+
+def new_customers_state(spark: SparkSession, job: StreamJob) -> DataFrame:
+    """People buying for the first time and people buying again, by month.
+
+    First months are found from what has arrived by now, so an earlier purchase
+    that comes late corrects the months it concerns.
+    """
+    bought = read_output(spark, job.target, job.schema)
+    first = bought.groupBy("customer_unique_id").agg(F.min("month").alias("first"))
+    return bought.join(first, "customer_unique_id").groupBy("month").agg(
+        F.count_if(F.col("month") == F.col("first")).alias("new_customers"), F.count_if(F.col("month") > F.col("first")).alias("returning_customers"))
+
+
 # Drain a job and return its final state.
 
 def orders_to_table(spark: SparkSession, source: str, glob: str | None = None, checkpoint: str | None = None,
@@ -336,6 +385,23 @@ def stream_review_score_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return daily_review_scores(spark, *arrivals(spark, folder, "order_reviews"))
 
 
+def stream_seller_credits(spark: SparkSession, folder: str) -> DataFrame:
+    """Credits for delivered lines while lines and orders arrive as separate streams."""
+    lines, orders = (arriving(spark, source, table, glob) for table in ("order_items", "order_headers")
+                     for source, glob in [arrivals(spark, folder, table)])
+    job = seller_credits_job(spark, lines, orders)
+    drain(job)
+    return seller_credits_state(spark, job)
+
+
+def stream_new_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """New and returning buyers by month from arriving orders."""
+    source, glob = arrivals(spark, folder, "order_headers")
+    job = purchase_months_job(spark, arriving(spark, source, "order_headers", glob), read_table(spark, folder, "customers"))
+    drain(job)
+    return new_customers_state(spark, job)
+
+
 # Reference SQL (DuckDB dialect) over the whole tables for the final state of
 # each stream; the test suite compares the two.
 
@@ -368,3 +434,18 @@ SELECT CAST(review_creation_date AS DATE) AS review_date, count(*) AS n_reviews,
        CAST(sum(review_score) AS DOUBLE) / nullif(count(review_score), 0) AS average_score
 FROM order_reviews GROUP BY 1
 """
+
+STREAM_SELLER_CREDITS_SQL = """
+SELECT seller_id, CAST(order_delivered_customer_date AS DATE) AS credit_date, count(*) AS n_lines, CAST(sum(price) AS DECIMAL(22,2)) AS amount
+FROM (SELECT DISTINCT order_id, order_item_id, seller_id, price FROM order_items) i
+JOIN (SELECT DISTINCT order_id, order_status, order_delivered_customer_date FROM order_headers) o USING (order_id)
+WHERE strip_accents(lower(rtrim(order_status, ' '))) = 'delivered' AND order_delivered_customer_date IS NOT NULL
+GROUP BY 1, 2
+"""
+
+STREAM_NEW_CUSTOMERS_SQL = """
+WITH b AS (SELECT DISTINCT customer_unique_id AS who, CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS month
+           FROM order_headers JOIN customers USING (customer_id) WHERE order_purchase_timestamp IS NOT NULL),
+f AS (SELECT *, min(month) OVER (PARTITION BY who) AS first_month FROM b)
+SELECT month, count(*) FILTER (month = first_month) AS new_customers, count(*) FILTER (month > first_month) AS returning_customers FROM f GROUP BY 1
+"""
