@@ -18,13 +18,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm.common import read_table, shuffle_width, stage, word_count
+from salesmart.llm.common import read_table, stage, word_count
 
 WEIGHTS = (5, 2, 1)
 SHARE = 1.5
 MOST_COPIES = 2
 #: Virtual time is added up in thousandths, then in millionths of one thousandth, then exactly.
 TICKS = 1_000_000
+#: Parts that a source is served in, one after the other; fixed, so that the mix doesn't depend on the session.
+SLOTS = 4096
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE) -> DataFrame:
@@ -73,10 +75,9 @@ def budget_end(visits: DataFrame, budget: float) -> float:
 
 def _with_copies(docs: DataFrame, size: Column, weights: tuple[int, ...], share: float, seed: int) -> DataFrame:
     """Add _mix_size, _mix_total, _mix_target and _mix_copies to ``docs``."""
-    slots = 4 * shuffle_width(docs.sparkSession)
     keyed = docs.withColumn("_mix_size", size.cast("long")) \
         .withColumn("_mix_order", F.xxhash64(F.lit(seed), "doc_id", "_mix_size")) \
-        .withColumn("_mix_slot", F.pmod("_mix_order", F.lit(slots)))
+        .withColumn("_mix_slot", F.pmod("_mix_order", F.lit(SLOTS)))
     light = stage(keyed.select("doc_id", "source", "_mix_size", "_mix_order", "_mix_slot"), "mix")
 
     totals = light.groupBy("source", "_mix_slot").agg(F.sum("_mix_size").alias("slot_size"))

@@ -77,13 +77,16 @@ def packed(vectors: DataFrame, per_row: int, name: str) -> DataFrame:
 def top_products(vectors: DataFrame, is_query: Column, k: int = TOP) -> DataFrame:
     """The ``k`` highest inner products of each query with all other rows.
 
-    ``vectors`` holds id (long) and vector, an array of whole numbers of one
-    length, without nulls.  Ties go to the smaller id.  Returns query_id,
+    ``vectors`` holds id (long) and vector, an array of whole numbers without
+    nulls.  Vectors that are null, empty or of another length than most take no
+    part, as they have no product with the others.  Ties go to the smaller id.  Returns query_id,
     rank, id and score; a query without other rows gets none.  Repeated ids
     are candidates one by one, but never for a query of the same id.  Products
     below 2**53 are exact.
     """
-    vectors = stage(vectors, "vectors")
+    vectors = stage(vectors.where("size(vector) > 0"), "vectors")
+    lengths = vectors.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
+    vectors = vectors.where(F.size("vector") == (lengths["n"] if lengths else 0))
     shards, blocks = stage(packed(vectors, SHARD, "shard"), "shards"), stage(packed(vectors.where(is_query).dropDuplicates(["id"]), BLOCK, "block"), "blocks")
     n = shards.count()
     work = blocks.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(max(n - 1, 0))).cast("array<bigint>"))).join(shards, "shard") \

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import heapq
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -27,6 +28,9 @@ CAPACITY = 2048
 END_OF_TEXT = 0
 #: Words whose token ids one worker remembers; it forgets them all when there are more.
 REMEMBERED_WORDS = 700_000
+#: Marks that often end a word.
+MARKS = ".,!?;:"
+MARK_AFTER_LETTER = re.compile(rb"([.,!?;:])(?<=[a-z].)(?=[\x20\x09-\x0D]|$)")
 #: Places of one plan entry that one row expands to.
 BLOCK = 10_000
 
@@ -35,7 +39,9 @@ class WordEncoder:
     """Encodes white-space separated text with a tokenizer, remembering words.
 
     For tokenizers that drop white space, the ids of a text are those of its
-    words one after the other, so each distinct word is encoded once.
+    words one after the other, so each distinct word is encoded once.  Where the
+    tokenizer ignores case and parts letters from the mark after them, words
+    differ neither by case nor by mark, which leaves far fewer of them.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -43,6 +49,11 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.known: dict[bytes, bytes] = {}
+        capitals = [chr(c) for c in range(ord("A"), ord("Z") + 1)]
+        normal, parts = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        self.ignores_case = normal is not None and all(normal.normalize_str(f"{a}{a.lower()}") == 2 * a.lower() for a in capitals)
+        self.parts_marks = parts is not None and all(
+            [t for t, _ in parts.pre_tokenize_str(a.lower() + mark)] == [a.lower(), mark] for a in capitals for mark in MARKS)
 
     def learn(self, words: list[bytes]) -> None:
         texts = [w.decode() for w in words]
@@ -55,14 +66,20 @@ class WordEncoder:
 
     def encode(self, text: bytes) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
+        if self.ignores_case:
+            text = text.lower()
+        if self.parts_marks:
+            text = MARK_AFTER_LETTER.sub(rb" \1", text)
         words = text.split()
-        new = set(words).difference(self.known)
-        if new:
+        ids = list(map(self.known.get, words))
+        if None in ids:
+            new = {w for w, found in zip(words, ids) if found is None}
             if len(self.known) + len(new) > REMEMBERED_WORDS:
                 self.known.clear()
                 new = set(words)
             self.learn(list(new))
-        return b"".join(map(self.known.__getitem__, words))
+            ids = map(self.known.__getitem__, words)
+        return b"".join(ids)
 
 
 @lru_cache(maxsize=1)

@@ -31,7 +31,7 @@ MALE = ("John Peter Paul Thomas Michael David James Robert William Daniel Hans S
 TITLES = "Mr|Mrs|Ms|Dr|Herr|Frau|Monsieur|Madame|Señor|Señora|Господин|Госпожа"
 FAMILY = r"\p{Lu}[\p{L}'’-]{1,30}"
 
-EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
+EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++"
 PHONE = r"(?<![\d+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\d)"
 ADDRESS = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
 CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
@@ -44,7 +44,11 @@ ADDRESS6 = (r"(?<![\p{L}\p{N}:.])(?=[\p{XDigit}:]*\d)(?:(?:\p{XDigit}{1,4}:){7}\
 #: What a word such as token or api_key before it names as a secret.
 NAMED = (r"(?<=[=:][ \"']{0,2})(?<=(?i:token|key|secret|password|passwd|pwd)[\"']?\s?[=:][ \"']{0,2})"
          r"(?=[\w./+~-]*\d)[\w./+~-]{7,255}[\w/+~-]=*")
-SECRET = r"(?<![\p{L}\p{N}])(?=\p{XDigit}*\d)\p{XDigit}{24,128}(?![\p{L}\p{N}])"
+SECRET = r"(?<![\p{L}\p{N}])(?=\p{XDigit}*\d)\p{XDigit}{24,}+(?![\p{L}\p{N}])"
+
+
+#: Attempts at a surrogate of the same length.
+SAME_LENGTH = 3
 
 
 def patterns(given: Sequence[str]) -> tuple[str, str]:
@@ -112,19 +116,22 @@ def new_name(noise: Column, attempt: Column, ending: str, cyrillic: Column) -> C
 def surrogate(value: Column, kind: Column, attempt: Column, key: str) -> Column:
     """The surrogate of a value at its n-th attempt."""
     noise = F.sha2(F.concat_ws("\u0001", F.lit(key), kind, value, attempt.cast("string")), 256)
+    # Short formats can be used up, so late attempts get one more digit or letter each.
+    more = F.substring(F.when(value.rlike(r"\d$"), F.translate(noise, "abcdef", "274961")).otherwise(F.translate(noise, "0123456789", "ghkmnprstw")),
+                       F.lit(1), F.greatest(attempt - SAME_LENGTH, F.lit(0)))
     octets = [F.conv(F.substring(noise, F.lit(1 + 2 * k), F.lit(2)), 16, 10).cast("int") % 254 + 1 for k in range(4)]
     head, rest = F.regexp_extract(value, r"^(\+\d{1,3}(?=\D)|)", 1), F.regexp_replace(value, r"^\+\d{1,3}(?=\D)", "")
     cyrillic = value.rlike(r"\p{IsCyrillic}")
+    digits = F.substring(F.repeat(noise, F.ceil(F.char_length(value) / 64).cast("int")), F.lit(1), F.char_length(value))
     return F.when(kind == "email", F.concat(same_format(F.regexp_extract(value, "^([^@]*@[^.]*)", 1), noise), F.lit(".example.com"))) \
-        .when(kind == "phone", F.concat(head, same_format(rest, noise))) \
+        .when(kind == "phone", F.concat(head, same_format(rest, noise), more)) \
         .when(kind == "address", F.concat_ws(".", *[o.cast("string") for o in octets])) \
         .when(kind == "address6", F.concat_ws(":", F.lit("2001:db8"), *[F.substring(noise, F.lit(1 + 4 * k), F.lit(4)) for k in range(6)])) \
         .when(kind == "iban", with_account_check(F.concat(F.substring(value, F.lit(1), F.lit(2)),
                                                           same_format(F.substring(value, F.lit(3), F.char_length(value)), noise)))) \
-        .when(kind == "other number", same_format(value, noise)) \
+        .when(kind == "other number", F.concat(same_format(value, noise), more)) \
         .when(kind == "card", with_check_digit(same_format(value, noise))) \
-        .when(kind == "secret", F.when(value.rlike("[A-F]"), F.upper(F.substring(F.concat(noise, noise), F.lit(1), F.char_length(value))))
-              .otherwise(F.substring(F.concat(noise, noise), F.lit(1), F.char_length(value)))) \
+        .when(kind == "secret", F.when(value.rlike("[A-F]"), F.upper(digits)).otherwise(digits)) \
         .when(kind == "female", new_name(noise, attempt, "na/на", cyrillic)) \
         .when(kind == "male", new_name(noise, attempt, "ron/рон", cyrillic)) \
         .otherwise(new_name(noise, attempt, "ler/лер", cyrillic))
@@ -149,10 +156,11 @@ def with_surrogates(docs: DataFrame, key: str, female: Sequence[str] = FEMALE, m
     """Replace the personal data in the text column of ``docs``.
 
     Other columns pass through, and _replaced is added with the number of
-    replacements.  Null and empty texts stay as they are.  Repeated rows are
+    replacements, in place of a column of that name.  Null and empty texts stay as they are.  Repeated rows are
     treated alike.  Another ``key`` gives other surrogates.  ``female`` and
     ``male`` are the given names that reveal a name.
     """
+    docs = docs.drop("_replaced")
     pattern, hint = patterns([*female, *male])
     text = F.col("text")
     has_any = F.coalesce(text.rlike(hint) & text.rlike(pattern), F.lit(False))

@@ -236,3 +236,36 @@ def test_usual_words_in_senseless_order_are_less_likely(spark):
 def test_empty_tables_give_empty_results(spark, run):
     docs = spark.createDataFrame([], "doc_id long, page_id long, url string, text string, lang string, source string")
     assert run(docs).count() == 0
+
+
+def test_tokens_do_not_depend_on_remembered_words():
+    encoder = packing.WordEncoder(packing.default_tokenizer())
+    for text in ("Ab's. it's, X.. Y.' É. a.b. c!? don't.", "a.́ b.", "İI. K.", "A.B., c. .d e .", "x. y z, w", ""):
+        ids = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(text.encode()), dtype="<u4").tolist() == ids
+
+
+def test_the_mix_does_not_depend_on_shuffle_partitions(spark):
+    docs = spark.createDataFrame([(i, "ab"[i % 2], 1 + i % 7) for i in range(500)], "doc_id long, source string, n long")
+    before, found = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for n in ("4", "16"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            found.append(sorted(map(tuple, mixing.mix_sources(docs, docs["n"]).collect())))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == found[1]
+
+
+def test_surrogates_of_odd_data(spark):
+    # Made up: a very long mail domain, every number of a short format, a very long key, and a column of the result's name.
+    texts = ["a@b" + ".c" * 20_000, "key " + "0123456789abcdef" * 20, *(f"+1 {i:02d} {j:02d}" for i in range(30, 40) for j in range(100))]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, _replaced string")
+    rows = {r["doc_id"]: r for r in surrogates.with_surrogates(docs, "key").collect()}
+    assert all(r["_replaced"] == 1 and r["text"] != texts[i] for i, r in rows.items())
+    assert len({r["text"] for r in rows.values()} - set(texts)) == len(texts)
+
+
+def test_nearest_leaves_out_vectors_of_other_lengths(spark):
+    frame = spark.createDataFrame([(0, [1, 2]), (1, [3, 4]), (2, []), (3, None), (4, [9]), (5, [5, 6])], "id long, vector array<long>")
+    assert {tuple(r) for r in nearest.top_products(frame, F.col("id") % 2 == 0).collect()} == {(0, 1, 5, 17), (0, 2, 1, 11)}
