@@ -269,3 +269,34 @@ def test_surrogates_of_odd_data(spark):
 def test_nearest_leaves_out_vectors_of_other_lengths(spark):
     frame = spark.createDataFrame([(0, [1, 2]), (1, [3, 4]), (2, []), (3, None), (4, [9]), (5, [5, 6])], "id long, vector array<long>")
     assert {tuple(r) for r in nearest.top_products(frame, F.col("id") % 2 == 0).collect()} == {(0, 1, 5, 17), (0, 2, 1, 11)}
+
+
+def test_repeated_rows_get_the_same_quality(spark):
+    # Made-up texts; the last rows repeat the first, share its doc_id, or have none.
+    rng = random.Random(8)
+    words = ["".join(rng.choice("aeiou" if k % 2 else "lmnrst") for k in range(6)) for _ in range(300)]
+    rows = [(i, "en", " ".join(rng.choice(words) for _ in range(40))) for i in range(200)]
+    rows += [rows[150]] * 3 + [(150, "en", "%%% $$$ ### @@@ " * 20), (None, "en", rows[150][2]), (500, "en", " ".join(words * 200))]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    trusted = docs.where("doc_id < 100").select("doc_id")
+    found = quality.judge_quality(docs, trusted).where("doc_id = 150 or doc_id is null").collect()
+    assert len(found) == 6 and len({round(r["perplexity"], 9) for r in found}) == 2
+    kept = Counter(tuple(r) for r in quality.accepted_documents(docs, trusted).where("doc_id = 150").collect())
+    assert kept == {rows[150]: 4}
+
+
+def test_rare_pairs_weigh_the_same_through_the_join(spark, monkeypatch):
+    # With no common pairs kept in the tasks, all gains come from the join.
+    docs = spark.createDataFrame([(i, "en", f"one two {'three four' if i % 3 else 'five one'} six") for i in range(60)], "doc_id long, lang string, text string")
+    score = lambda: {r["doc_id"]: r["log_p"] for r in quality.score_texts(docs, docs.select("doc_id")).collect()}
+    before, fit = score(), quality.fit_words
+
+    def join_all(texts):
+        model, _ = fit(texts)
+        gains = spark.createDataFrame([(int(i), float(g)) for i, g in zip(model.common_pairs, model.common_gains)], "item long, gain double")
+        maybe = np.full_like(model.maybe, 255)
+        return model._replace(common_pairs=model.common_pairs[:0], common_gains=model.common_gains[:0], maybe=maybe), gains
+
+    monkeypatch.setattr(quality, "fit_words", join_all)
+    after = score()
+    assert len(before) == 60 and all(after[k] == pytest.approx(before[k]) for k in before)
