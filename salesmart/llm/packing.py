@@ -13,6 +13,7 @@ from __future__ import annotations
 import heapq
 import os
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -31,6 +32,8 @@ REMEMBERED_WORDS = 700_000
 #: Marks that often end a word.
 MARKS = ".,!?;:"
 MARK_AFTER_LETTER = re.compile(rb"([.,!?;:])(?<=[a-z].)(?=[\x20\x09-\x0D]|$)")
+#: Letters of most words, in the form that tokenizers leave as it is.
+LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 #: Places of one plan entry that one row expands to.
 BLOCK = 10_000
 
@@ -41,7 +44,8 @@ class WordEncoder:
     For tokenizers that drop white space, the ids of a text are those of its
     words one after the other, so each distinct word is encoded once.  Where the
     tokenizer ignores case and parts letters from the mark after them, words
-    differ neither by case nor by mark, which leaves far fewer of them.
+    differ neither by case nor by mark, which leaves far fewer of them.  Words of
+    ``LETTERS`` alone go straight to the tokenizer's model if it gets them whole.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -54,8 +58,27 @@ class WordEncoder:
         self.ignores_case = normal is not None and all(normal.normalize_str(f"{a}{a.lower()}") == 2 * a.lower() for a in capitals)
         self.parts_marks = parts is not None and all(
             [t for t, _ in parts.pre_tokenize_str(a.lower() + mark)] == [a.lower(), mark] for a in capitals for mark in MARKS)
+        piece = parts.pre_tokenize_str if parts is not None else lambda text: [(text, (0, len(text)))]
+        spelled = [piece(c)[0][0] for c in LETTERS]
+        whole = [t for t, _ in piece(LETTERS)] == ["".join(spelled)] and (normal is None or normal.normalize_str(LETTERS) == LETTERS)
+        self.plain_word = re.compile(f"[{LETTERS}]+" if whole else "(?!)").fullmatch
+        self.spelling = str.maketrans(dict(zip(LETTERS, spelled)))
 
     def learn(self, words: list[bytes]) -> None:
+        """Remember the ids of ``words``."""
+        others, tokenize = [], self.tokenizer.model.tokenize
+        for word in words:
+            text = word.decode()
+            if self.plain_word(text):
+                ids = [token.id for token in tokenize(text if text.isascii() else text.translate(self.spelling))]
+                self.known[word] = struct.pack(f"<{len(ids)}I", *ids)
+            else:
+                others.append(word)
+        if others:
+            self.learn_together(others)
+
+    def learn_together(self, words: list[bytes]) -> None:
+        """Encode ``words`` as one text and cut its ids where they begin."""
         texts = [w.decode() for w in words]
         starts = np.cumsum([0] + [len(t) + 1 for t in texts])
         encoded = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)

@@ -240,7 +240,8 @@ def test_empty_tables_give_empty_results(spark, run):
 
 def test_tokens_do_not_depend_on_remembered_words():
     encoder = packing.WordEncoder(packing.default_tokenizer())
-    for text in ("Ab's. it's, X.. Y.' É. a.b. c!? don't.", "a.́ b.", "İI. K.", "A.B., c. .d e .", "x. y z, w", ""):
+    for text in ("Ab's. it's, X.. Y.' É. a.b. c!? don't.", "a.́ b.", "İI. K.", "A.B., c. .d e .", "x. y z, w", "",
+                 "straße Straße garçon, naïveté ÿæþ éé. École e\u0301te\u0301 ünïcödé1 thereinafterwards æ÷æ"):
         ids = encoder.tokenizer.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(encoder.encode(text.encode()), dtype="<u4").tolist() == ids
 
