@@ -1,14 +1,15 @@
 """Exact top-k search by inner product with ball trees.
 
 Candidates are dealt to shards of a few thousand vectors, and queries to
-blocks.  A task builds a ball tree for a shard and visits its balls in order
-of the highest score that any vector inside could reach.  It stops where no
-ball can beat a query's k-th score, which it carries from one shard to the
-next.
+blocks.  A task builds a ball tree for a shard and opens its balls in order
+of the highest score that any vector inside could reach.  It leaves a ball
+shut, with all balls inside, when it can't beat any query's k-th score, which
+it carries from one shard to the next.
 """
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,43 +21,50 @@ from salesmart.llm.common import read_table, stage
 
 TOP = 5
 SHARD = 4096
-BLOCK = 512
+#: Queries that meet a shard together.  Every shard is sent once for each block, so large blocks save shuffle.
+BLOCK = 2048
 LEAF = 128
 #: Shards that one task compares with a block of queries before results meet.
 SHARDS_PER_GROUP = 16
 LOWEST = np.iinfo(np.int64).min
 
 
-def ball_tree(vectors: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int]], np.ndarray, np.ndarray]:
-    """Order rows into balls: the order, each ball's rows in it, centres and radii.
+def ball_tree(vectors: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int]], dict[int, tuple[int, int]], np.ndarray, np.ndarray]:
+    """Order rows into nested balls, of which the first holds all.
 
-    A ball is halved at the median of the axis along which it is widest.
+    Returns the order, each ball's rows in it, the two balls inside each ball
+    that has any, centres and radii.  A ball is halved at the median of the
+    axis along which it is widest.
     """
-    order, leaves, stack = np.arange(len(vectors)), [], [(0, len(vectors))]
-    while stack:
-        low, high = stack.pop()
-        if high - low <= LEAF:
-            leaves.append((low, high))
-            continue
-        own = vectors[order[low:high]]
-        axis, half = int(np.argmax(own.max(axis=0) - own.min(axis=0))), (high - low) // 2
-        order[low:high] = order[low:high][np.argpartition(own[:, axis], half)]
-        stack += [(low, low + half), (low + half, high)]
-    centres = np.stack([vectors[order[a:b]].mean(axis=0) for a, b in leaves])
-    radii = np.array([np.sqrt(((vectors[order[a:b]] - c) ** 2).sum(axis=1).max()) for (a, b), c in zip(leaves, centres)])
-    return order, leaves, centres, radii
+    order, balls, inside = np.arange(len(vectors)), [(0, len(vectors))], {}
+    for ball, (low, high) in enumerate(balls):  # halves join the list while it is read
+        if high - low > LEAF:
+            own = vectors[order[low:high]]
+            axis, half = int(np.argmax(own.max(axis=0) - own.min(axis=0))), (high - low) // 2
+            order[low:high] = order[low:high][np.argpartition(own[:, axis], half)]
+            inside[ball] = (len(balls), len(balls) + 1)
+            balls += [(low, low + half), (low + half, high)]
+    centres = np.stack([vectors[order[a:b]].mean(axis=0) for a, b in balls])
+    radii = np.array([np.sqrt(((vectors[order[a:b]] - c) ** 2).sum(axis=1).max()) for (a, b), c in zip(balls, centres)])
+    return order, balls, inside, centres, radii
 
 
 def search_shard(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
                  best_scores: np.ndarray, best_ids: np.ndarray) -> None:
     """Improve each query's best scores and ids, both of shape (queries, k), by one shard."""
-    order, leaves, centres, radii = ball_tree(vectors)
+    order, balls, inside, centres, radii = ball_tree(vectors)
     bounds = queries @ centres.T + np.linalg.norm(queries, axis=1)[:, None] * radii * (1 + 1e-9) + 1
-    for leaf in np.argsort(-bounds.max(axis=0)):
-        active = np.flatnonzero(bounds[:, leaf] >= best_scores[:, -1])
+    highest, waiting = bounds.max(axis=0), [(0.0, 0)]
+    while waiting:
+        ball = heapq.heappop(waiting)[1]
+        active = np.flatnonzero(bounds[:, ball] >= best_scores[:, -1])
         if not len(active):
             continue
-        rows = order[slice(*leaves[leaf])]
+        if ball in inside:
+            for half in inside[ball]:
+                heapq.heappush(waiting, (-highest[half], half))
+            continue
+        rows = order[slice(*balls[ball])]
         scores = np.rint(queries[active] @ vectors[rows].T).astype(np.int64)
         scores[query_ids[active][:, None] == ids[rows][None, :]] = LOWEST
         k = best_scores.shape[1]

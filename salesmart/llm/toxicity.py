@@ -14,19 +14,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm.common import read_table, stage
+from salesmart.llm.common import hash_words, mix64, read_table, stage
 
 #: Labelled texts to fit on at most; a hash of the doc_id chooses them.
 FIT_TEXTS = 20_000
-#: Lexicon voters at most, the strongest first.
-LEXICON = 400
 #: A voter must favour toxic texts by this log ratio.
 LEAST_LOG_RATIO = 2.0
 #: ... and by more than chance allows among very many words: a likelihood ratio statistic.
 LEAST_SIGNIFICANCE = 28.0
+#: Samples of a text's words that tell how much it has in common with others, and how many of them must agree at once to compare two texts.
+SAMPLES, BAND = 32, 4
+#: Texts of one label that share this part of their words count once.
+COPY_LIKENESS = 0.8
 WORDS = re.compile(r"[^\W\d_]+")
 PATTERNS = {
     "(shouts)": re.compile(r"(?:[A-Z]{3,}[!?.,]*\s+){4}"),
@@ -88,9 +90,29 @@ def linear_classifier(votes: np.ndarray, target: np.ndarray, steps: int = 400) -
     return weights, float(bias)
 
 
+def word_samples(words: list[str]) -> list[int]:
+    """MinHash samples of a set of words: two sets agree in about as many as they share words."""
+    hashes = hash_words([w.encode("utf-8", "surrogatepass") for w in words])
+    seeds = mix64(np.arange(1, SAMPLES + 1, dtype=np.uint64))
+    return mix64(hashes[None, :] ^ seeds[:, None]).min(axis=1, initial=np.iinfo(np.uint64).max).view(np.int64).tolist()
+
+
+def later_copies(texts: DataFrame) -> DataFrame:
+    """The ids of those (id, toxic, samples) that nearly repeat the words of a text with the same label and a smaller id."""
+    bands = F.transform(F.sequence(F.lit(1), F.lit(SAMPLES), F.lit(BAND)), lambda at: F.struct(at.alias("at"), F.slice("samples", at, BAND).alias("part")))
+    first = F.min("id").over(Window.partitionBy("toxic", "band"))
+    pairs = texts.select("id", "toxic", F.explode(bands).alias("band")).select("id", first.alias("first")).where("id > first").distinct()
+    agreeing = F.size(F.filter(F.zip_with("samples", "first_samples", lambda a, b: a == b), lambda same: same))
+    return pairs.join(texts.select("id", "samples"), "id") \
+        .join(texts.select(F.col("id").alias("first"), F.col("samples").alias("first_samples")), "first") \
+        .where(agreeing >= COPY_LIKENESS * SAMPLES).select("id").distinct()
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, float], float]:
     """Learn voter weights and a bias from (doc_id, text) and (doc_id, toxic).
 
+    Repeated rows and texts that are nearly the same count once for each
+    label; null texts count as empty.
     Without labels of both kinds there is nothing to learn, and every text
     gets the same low score.
     """
@@ -102,13 +124,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, float],
     def voters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [sorted(voters_of(t or "")) for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.string()))], names=["toxic", "voters"])
-
-    shown = stage(sample.select(F.col("toxic").cast("int"), "text").mapInArrow(voters, "toxic int, voters array<string>"), "toxicity-voters")
-    # Copies of one text would make all of its words look telling, so texts that
-    # agree in two samples of their words count once.
-    alike = [F.array_min(F.transform("voters", lambda v, seed=seed: F.xxhash64(v, F.lit(seed)))).alias(f"alike{seed}") for seed in (1, 2)]
-    shown = stage(shown.select("toxic", "voters", *alike).dropDuplicates(["toxic", "alike1", "alike2"]).select("toxic", "voters"), "toxicity-distinct")
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.string())), pa.array(map(word_samples, found), pa.list_(pa.int64()))],
+                                             names=["toxic", "voters", "samples"])
+
+    shown = sample.select(F.col("toxic").cast("int"), "text").mapInArrow(voters, "toxic int, voters array<string>, samples array<long>")
+    shown = stage(shown.withColumn("id", F.monotonically_increasing_id()), "toxicity-voters")
+    # Copies of one text would make all of its words look telling, so they count once.
+    copies = stage(later_copies(shown.select("id", "toxic", "samples")), "toxicity-copies")
+    shown = shown.join(F.broadcast(copies), "id", "left_anti").select("toxic", "voters")
     sizes = {r["toxic"]: r["count"] for r in shown.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return {}, -3.0
@@ -119,7 +142,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, float],
     lexicon = [r["voter"] for r in shown.select("toxic", F.explode("voters").alias("voter")).groupBy("voter")
                .agg(F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") == 0).alias("other"))
                .where(F.col("voter").isin(*PATTERNS) | (ratio >= LEAST_LOG_RATIO) & (significance >= LEAST_SIGNIFICANCE))
-               .orderBy(ratio.desc(), "voter").limit(LEXICON).collect()]
+               .orderBy(ratio.desc(), "voter").collect()]
     if not lexicon:
         return {}, -3.0
     rows = shown.select("toxic", F.array_intersect("voters", F.array(*map(F.lit, lexicon))).alias("voters")).collect()
@@ -132,7 +155,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, float],
 
 
 def score_toxicity(docs: DataFrame, weights: dict[str, float], bias: float) -> DataFrame:
-    """A score from 0 to 1 for each (doc_id, text); null counts as empty."""
+    """A score from 0 to 1 for each (doc_id, text), repeated rows included; null counts as empty."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = weights.keys()

@@ -301,3 +301,29 @@ def test_rare_pairs_weigh_the_same_through_the_join(spark, monkeypatch):
     monkeypatch.setattr(quality, "fit_words", join_all)
     after = score()
     assert len(before) == 60 and all(after[k] == pytest.approx(before[k]) for k in before)
+
+
+def test_only_near_copies_count_once(spark):
+    # Made-up word sets: 40 that share half of their words, and of one of them a copy and a near copy.
+    common = [f"usual{i}" for i in range(50)]
+    sets = [common + [f"own{k}x{i}" for i in range(50)] for k in range(40)]
+    sets += [sets[7], sets[7][:-3] + ["changed"], []]
+    rows = [(i, 0, toxicity.word_samples(words)) for i, words in enumerate(sets)] + [(99, 1, toxicity.word_samples(sets[7]))]
+    texts = spark.createDataFrame(rows, "id long, toxic int, samples array<long>")
+    assert {r["id"] for r in toxicity.later_copies(texts).collect()} == {40, 41}
+
+
+def test_nearest_search_leaves_whole_balls_shut():
+    rng = np.random.default_rng(8)
+    vectors = np.concatenate([rng.integers(-9, 10, (1000, 8)) + 400 * np.eye(8, dtype=int)[k] for k in range(4)]).astype(float)
+    order, balls, inside, centres, radii = nearest.ball_tree(vectors)
+    assert sorted(order) == list(range(4000)) and balls[0] == (0, 4000)
+    for ball, (low, high) in enumerate(balls):
+        assert np.linalg.norm(vectors[order[low:high]] - centres[ball], axis=1).max() <= radii[ball] + 1e-9
+        assert ball in inside or high - low <= nearest.LEAF
+    ids, queries = np.arange(4000), vectors[::100]
+    scores, found = np.full((40, 5), nearest.LOWEST), np.full((40, 5), np.iinfo(np.int64).max)
+    nearest.search_shard(ids[::100], queries, ids, vectors, scores, found)
+    for q, got in zip(ids[::100], found):
+        products = vectors @ vectors[q]
+        assert got.tolist() == [j for j in np.lexsort((ids, -products)) if j != q][:5]
