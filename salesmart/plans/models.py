@@ -234,55 +234,60 @@ def monthly_revenue_forecast_from(wide: DataFrame, horizon: int = 3) -> DataFram
 
 # Recommendations -----------------------------------------------------------------
 
-def product_neighbours(lines: DataFrame, sold: DataFrame, size: int) -> DataFrame:
-    """The products most often bought together with each product.
+def bought_together(lines: DataFrame, sold: DataFrame) -> DataFrame:
+    """For each product and other product, ``together``: the share of the product's orders that hold the other one too.
 
-    ``together`` is the share of the product's orders that hold the other one.
     Pairs are counted within single orders, whose number of products is small.
     """
     baskets = lines.select("order_id", "product_id").distinct()
     pairs = baskets.join(baskets.withColumnRenamed("product_id", "other"), "order_id") \
         .filter(F.col("product_id") != F.col("other")) \
         .groupBy("product_id", "other").agg(F.count(F.lit(1)).alias("n"))
-    shares = pairs.join(sold, "product_id").select("product_id", "other", (F.col("n") / F.col("orders")).alias("together"))
-    best = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("together"), "other"))
-    return shares.withColumn("_place", best).filter(F.col("_place") <= size).drop("_place")
+    return pairs.join(sold, "product_id").select("product_id", "other", (F.col("n") / F.col("orders")).alias("together"))
 
 
-def product_recommendations_from(wide: DataFrame, k: int = 10, neighbours: int = 50) -> DataFrame:
+def product_recommendations_from(wide: DataFrame, k: int = 10) -> DataFrame:
     """Up to ``k`` products per person that the person has not bought yet.
 
-    A product scores the sum of ``together`` over the person's products that
-    have it among their ``neighbours`` nearest, plus its share of all orders.
-    So bestsellers fill the places that no neighbour takes.  A person who
-    bought n products needs no more than the k + n best sellers for that,
-    which keeps the work proportional to the purchases.  Rows without a
-    person or product are left out.
+    A product scores the sum of ``together`` over the person's products, plus
+    its share of all orders.  So bestsellers fill the places that no product
+    bought together takes.  People who bought the same products get the same
+    recommendations, so each distinct set of products is scored once: a
+    product that a third of all people bought is one set for most of them.
+    A set of n products needs no more than the k + n best sellers.  Rows
+    without a person or product are left out.
     """
     known = F.col("customer_unique_id").isNotNull() & F.col("product_id").isNotNull()
     lines = _materialised(wide.filter(known).select("customer_unique_id", "order_id", "product_id").distinct())
-    owned = lines.select("customer_unique_id", "product_id").distinct()
     sold = lines.groupBy("product_id").agg(F.count_distinct("order_id").alias("orders"))
     popularity = sold.select("product_id", (F.col("orders") / lines.select(F.count_distinct("order_id")).scalar()).alias("share"))
 
-    near = owned.join(product_neighbours(lines, sold, neighbours), "product_id") \
-        .groupBy("customer_unique_id", F.col("other").alias("product_id")).agg(F.sum("together").alias("together")) \
+    products = F.sort_array(F.collect_set("product_id"))
+    people = _materialised(lines.groupBy("customer_unique_id").agg(products.alias("products"))
+                           .withColumn("owned_set", F.sha2(F.to_json("products"), 256)))
+    sets = people.groupBy("owned_set").agg(F.first("products").alias("products"))
+    owned = sets.select("owned_set", F.explode("products").alias("product_id"))
+    near = owned.join(bought_together(lines, sold), "product_id") \
+        .groupBy("owned_set", F.col("other").alias("product_id")).agg(F.sum("together").alias("together")) \
         .join(popularity, "product_id")
 
-    counts = owned.groupBy("customer_unique_id").agg(F.count(F.lit(1)).cast("int").alias("n"))
+    counts = sets.select("owned_set", F.size("products").alias("n"))
     most = counts.agg(F.max("n")).first()[0] or 0
     order = [F.desc("share"), F.asc("product_id")]
     # At most k + (one person's products) rows, so a single ordered window is cheap here.
     bestsellers = top_k(popularity, k + most, *order).withColumn("place", F.row_number().over(Window.orderBy(*order)))
-    popular = counts.select("customer_unique_id", F.explode(F.sequence(F.lit(1), F.col("n") + k)).alias("place")) \
+    popular = counts.select("owned_set", F.explode(F.sequence(F.lit(1), F.col("n") + k)).alias("place")) \
         .join(bestsellers, "place").withColumn("together", F.lit(0.0))
 
-    columns = ["customer_unique_id", "product_id", "together", "share"]
-    scored = near.select(columns).unionByName(popular.select(columns)).groupBy("customer_unique_id", "product_id") \
+    columns = ["owned_set", "product_id", "together", "share"]
+    scored = near.select(columns).unionByName(popular.select(columns)).groupBy("owned_set", "product_id") \
         .agg((F.max("together") + F.max("share")).alias("score")) \
-        .join(owned, ["customer_unique_id", "product_id"], "left_anti")
-    rank = F.row_number().over(Window.partitionBy("customer_unique_id").orderBy(F.desc("score"), "product_id"))
-    return scored.select("customer_unique_id", "product_id", rank.alias("rank"), "score").filter(F.col("rank") <= k)
+        .join(owned, ["owned_set", "product_id"], "left_anti")
+    rank = F.row_number().over(Window.partitionBy("owned_set").orderBy(F.desc("score"), "product_id"))
+    best = scored.withColumn("rank", rank).filter(F.col("rank") <= k) \
+        .groupBy("owned_set").agg(F.sort_array(F.collect_list(F.struct("rank", "product_id", "score"))).alias("best"))
+    return people.select("customer_unique_id", "owned_set").join(best, "owned_set") \
+        .select("customer_unique_id", F.inline("best")).select("customer_unique_id", "product_id", "rank", "score")
 
 
 # Queries over a folder of marketplace tables ---------------------------------

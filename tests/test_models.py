@@ -94,3 +94,13 @@ def test_recommendations_leave_out_owned_products_and_know_what_sells_together(s
     assert out["collector"] == ["chair", "lamp", "bulb"]
     owned = {(person, product) for person, _, product in rows}
     assert not any((person, product) in owned for person, products in out.items() for product in products)
+
+
+def test_recommendations_add_up_over_all_products_bought_together(spark):
+    """Two products sell with 60 others each, most often with their own; only "shared" sells with both."""
+    rows = [(f"{main}{i}{j}", f"{main}{i}{j}", p) for main in ("pot", "pan") for i in range(60) for j in range(2) for p in (main, f"{main} lid {i}")]
+    rows += [(f"{main}{j}", f"{main}{j}", p) for main in ("pot", "pan") for j in range(2) for p in (main, "shared")]
+    rows += [("cook", "x", "pot"), ("cook", "y", "pan")]
+    wide = spark.createDataFrame(rows, "customer_unique_id string, order_id string, product_id string")
+    best = models.product_recommendations_from(wide).filter("customer_unique_id = 'cook' AND rank = 1").first()
+    assert best.product_id == "shared"
