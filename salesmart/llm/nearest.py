@@ -1,16 +1,16 @@
 """Exact top-k search by inner product with ball trees.
 
-Candidates are dealt to shards of a few thousand vectors, and queries to
-blocks.  A task builds a ball tree for a shard and opens its balls in order
-of the highest score that any vector inside could reach.  It leaves a ball
-shut, with all balls inside, when it can't beat any query's k-th score, which
-it carries from one shard to the next.
+Queries are dealt to blocks and candidates to parts, and each block meets each
+part once, so what is sent grows with the number of blocks and parts, not with
+that of pairs.  A task builds a ball tree for every few thousand vectors of its
+part and opens its balls in order of the highest score that any vector inside
+could reach.  It leaves a ball shut, with all balls inside, when it can't beat
+any query's k-th score, which it carries from one tree to the next.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +20,13 @@ from pyspark.sql import functions as F
 from salesmart.llm.common import read_table, stage
 
 TOP = 5
+#: Vectors that one ball tree holds.
 SHARD = 4096
-#: Queries that meet a shard together.  Every shard is sent once for each block, so large blocks save shuffle.
-BLOCK = 2048
 LEAF = 128
-#: Shards that one task compares with a block of queries before results meet.
-SHARDS_PER_GROUP = 16
+#: Queries that a task holds at most, about.
+BLOCK = 32_768
+#: Candidates are dealt to parts of at least so many, about, up to ``PARTS`` parts; only larger parts than ``LARGEST_PART`` are cut further.
+PART, PARTS, LARGEST_PART = 8192, 128, 262_144
 LOWEST = np.iinfo(np.int64).min
 
 
@@ -53,7 +54,10 @@ def search_shard(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, ve
                  best_scores: np.ndarray, best_ids: np.ndarray) -> None:
     """Improve each query's best scores and ids, both of shape (queries, k), by one shard."""
     order, balls, inside, centres, radii = ball_tree(vectors)
-    bounds = queries @ centres.T + np.linalg.norm(queries, axis=1)[:, None] * radii * (1 + 1e-9) + 1
+    lengths, k = np.linalg.norm(queries, axis=1), best_scores.shape[1]
+    bounds = queries @ centres.T + lengths[:, None] * radii * (1 + 1e-9) + 1
+    if lengths.max(initial=0) * np.linalg.norm(vectors, axis=1).max() < 2**24:  # short floats are exact then
+        queries, vectors = queries.astype(np.float32), vectors.astype(np.float32)
     highest, waiting = bounds.max(axis=0), [(0.0, 0)]
     while waiting:
         ball = heapq.heappop(waiting)[1]
@@ -65,21 +69,25 @@ def search_shard(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, ve
                 heapq.heappush(waiting, (-highest[half], half))
             continue
         rows = order[slice(*balls[ball])]
-        scores = np.rint(queries[active] @ vectors[rows].T).astype(np.int64)
-        scores[query_ids[active][:, None] == ids[rows][None, :]] = LOWEST
-        k = best_scores.shape[1]
-        all_scores = np.hstack([best_scores[active], scores])
-        all_ids = np.hstack([best_ids[active], np.broadcast_to(ids[rows], scores.shape)])
-        top = np.lexsort((all_ids, -all_scores.astype(np.float64)), axis=1)[:, :k]
-        best_scores[active], best_ids[active] = np.take_along_axis(all_scores, top, 1), np.take_along_axis(all_ids, top, 1)
-
-
-def packed(vectors: DataFrame, per_row: int, name: str) -> DataFrame:
-    """Pack (id, vector) into rows (number, ids, vectors) of about ``per_row`` vectors."""
-    parts = max(1, -(-vectors.count() // per_row))
-    numbered = vectors.withColumn("number", F.pmod(F.xxhash64("id"), F.lit(parts)))
-    pairs = numbered.groupBy("number").agg(F.collect_list(F.struct("id", "vector")).alias("rows"))
-    return pairs.select(F.col("number").alias(name), F.col("rows.id").alias(f"{name}_ids"), F.flatten("rows.vector").alias(f"{name}_vectors"))
+        scores = queries[active] @ vectors[rows].T
+        scores[query_ids[active][:, None] == ids[rows]] = -np.inf
+        least = best_scores[active, -1].astype(np.float64)
+        if len(rows) > k:
+            least = np.maximum(least, np.partition(scores, -k, axis=1)[:, -k])
+        at, column = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
+        changed, owner = np.unique(at, return_inverse=True)
+        better = active[changed]
+        owners = np.concatenate([np.repeat(np.arange(len(better)), k), owner])
+        all_scores = np.concatenate([best_scores[better].ravel(), np.rint(scores[at, column]).astype(np.int64)])
+        all_ids = np.concatenate([best_ids[better].ravel(), ids[rows[column]]])
+        by = np.lexsort((all_ids, ~all_scores, owners))  # ~ turns the order round without overflow
+        top = by[np.searchsorted(owners[by], np.arange(len(better)))[:, None] + np.arange(k)]
+        best_scores[better], best_ids[better] = all_scores[top], all_ids[top]
+
+
+def matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    """Lists of equal length as rows."""
+    return np.concatenate([c.flatten().to_numpy() for c in vectors.chunks]).reshape(len(vectors), -1).astype(np.float64)
 
 
 def top_products(vectors: DataFrame, is_query: Column, k: int = TOP) -> DataFrame:
@@ -93,41 +101,31 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = TOP) -> DataFram
     below 2**53 are exact.
     """
     vectors = stage(vectors.where("size(vector) > 0"), "vectors")
-    lengths = vectors.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    vectors = vectors.where(F.size("vector") == (lengths["n"] if lengths else 0))
-    shards, blocks = stage(packed(vectors, SHARD, "shard"), "shards"), stage(packed(vectors.where(is_query).dropDuplicates(["id"]), BLOCK, "block"), "blocks")
-    n = shards.count()
-    work = blocks.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(max(n - 1, 0))).cast("array<bigint>"))).join(shards, "shard") \
-        .withColumn("part", F.floor(F.col("shard") / SHARDS_PER_GROUP)) \
-        .repartition("block", "part").sortWithinPartitions("block", "part", "shard")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at, held = None, None
-
-        def found() -> pa.RecordBatch:
-            query_ids, _, scores, ids = held
-            real = scores > LOWEST
-            return pa.RecordBatch.from_arrays([pa.array(np.broadcast_to(query_ids[:, None], scores.shape)[real]), pa.array(ids[real]),
-                                               pa.array(scores[real])], names=["query_id", "id", "score"])
-
-        for batch in batches:
-            for i in range(len(batch)):
-                row = {name: batch.column(name)[i] for name in batch.schema.names}
-                if at != (row["block"].as_py(), row["part"].as_py()):
-                    if held:
-                        yield found()
-                    at = (row["block"].as_py(), row["part"].as_py())
-                    query_ids = row["block_ids"].values.to_numpy()
-                    held = (query_ids, row["block_vectors"].values.to_numpy().reshape(len(query_ids), -1).astype(np.float64),
-                            np.full((len(query_ids), k), LOWEST), np.full((len(query_ids), k), np.iinfo(np.int64).max))
-                ids = row["shard_ids"].values.to_numpy()
-                search_shard(held[0], held[1], ids, row["shard_vectors"].values.to_numpy().reshape(len(ids), -1).astype(np.float64), held[2], held[3])
-        if held:
-            yield found()
+    usual = vectors.groupBy(F.size("vector").alias("size")).agg(
+        F.count("*").alias("n"), F.count_if(is_query).alias("queries"), F.min(F.array_min("vector")).alias("low"), F.max(F.array_max("vector")).alias("high")) \
+        .orderBy(F.desc("n"), "size").first()
+    size, n, n_queries, low, high = usual or (0, 0, 0, 0, 0)
+    small = -2**15 <= low and high < 2**15
+    vectors = vectors.where(F.size("vector") == size).withColumn("vector", F.col("vector").cast("array<smallint>" if small else "array<bigint>"))
+    parts, blocks = max(1, min(-(-n // PART), PARTS), -(-n // LARGEST_PART)), max(1, -(-n_queries // BLOCK))
+    own = lambda count: F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    queries = vectors.where(is_query).dropDuplicates(["id"]).select("id", "vector", own(blocks).alias("block"), every(parts).alias("part"))
+    candidates = vectors.select("id", "vector", every(blocks).alias("block"), own(parts).alias("part"))
+
+    def search(block: pa.Table, part: pa.Table) -> pa.Table:
+        query_ids, ids = block["id"].to_numpy(), part["id"].to_numpy()
+        scores, found = np.full((len(query_ids), k), LOWEST), np.full((len(query_ids), k), np.iinfo(np.int64).max)
+        if len(query_ids):
+            wanted = matrix(block["vector"])
+            for start in range(0, len(ids), SHARD):
+                search_shard(query_ids, wanted, ids[start:start + SHARD], matrix(part["vector"].slice(start, SHARD)), scores, found)
+        real = scores > LOWEST
+        return pa.table({"query_id": np.broadcast_to(query_ids[:, None], scores.shape)[real], "id": found[real], "score": scores[real]})
 
     best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "id")
-    return work.select("block", "part", "block_ids", "block_vectors", "shard_ids", "shard_vectors") \
-        .mapInArrow(run, "query_id long, id long, score long") \
+    return queries.groupBy("block", "part").cogroup(candidates.groupBy("block", "part")) \
+        .applyInArrow(search, "query_id long, id long, score long") \
         .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
 
 

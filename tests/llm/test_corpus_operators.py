@@ -153,6 +153,24 @@ def test_nearest_matches_brute_force(spark):
     assert {tuple(r) for r in nearest.top_products(frame, F.col("id") % 50 == 0).collect()} == want
 
 
+@pytest.mark.parametrize("scale", [1, 10**6])
+def test_nearest_deals_vectors_to_blocks_and_parts(spark, monkeypatch, scale):
+    monkeypatch.setattr(nearest, "PART", 60)
+    monkeypatch.setattr(nearest, "BLOCK", 7)
+    monkeypatch.setattr(nearest, "SHARD", 40)
+    rng = np.random.default_rng(5)
+    vectors = rng.integers(-3, 4, (400, 6)) * scale  # small numbers give many ties
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, vector array<long>")
+    found = nearest.top_products(frame, F.col("id") % 20 == 0)
+    # Joined pairs of blocks and parts would hold a copy of both for each pair.
+    assert "Join" not in found._jdf.queryExecution().toString()
+    want = set()
+    for q in range(0, 400, 20):
+        scores = vectors @ vectors[q]
+        want |= {(q, r + 1, int(j), int(scores[j])) for r, j in enumerate([j for j in np.lexsort((np.arange(400), -scores)) if j != q][:5])}
+    assert {tuple(r) for r in found.collect()} == want
+
+
 def test_url_rules(spark):
     urls_in = ["http://a.Example.ORG/es/1", "https://example.org/en/12?x", "x://org/", "no scheme", None, "http://b.com/de/#a", "http://porg/"]
     pages = spark.createDataFrame(list(enumerate(urls_in)), "page_id long, url string")
