@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salesmart.operators.key_sets import KeySet
 from salesmart.plans.star import fact_sales_from, sales_wide_from
 from salesmart.session import new_scratch_path
 from salesmart.sources.parts import Part, PartStore
@@ -42,8 +43,8 @@ class SalesFact:
         return {name: self.store.read(name, SPECS[name].schema) for name in ARRIVING}
 
     def _tables(self, received: dict[str, DataFrame]) -> Marketplace:
-        return Marketplace(self.spark, tables=received | {
-            name: self.lookups.table(name) for name in ("products", "category_translation", "customers")})
+        return Marketplace(self.spark, tables={
+            name: self.lookups.table(name) for name in ("products", "category_translation", "customers")} | received)
 
     def read(self) -> DataFrame:
         """The published fact."""
@@ -62,9 +63,9 @@ class SalesFact:
         changes nothing.  The previous fact stays readable until the new parts
         are complete; then both they and the batch count at once.
         """
-        before, changes = self._received(), {}
-        concerned = [self.store.read(name, SPECS[name].schema, {batch}).select("order_id") for name in ARRIVING]
-        after = {}
+        changes, after = {}, {}
+        replaced = {name: self.store.read(name, SPECS[name].schema, {batch}) for name in ARRIVING}
+        concerned = [df.select("order_id") for df in replaced.values()]
         for name in ARRIVING:
             others = self.store.read(name, SPECS[name].schema, set(self.store.of(name)) - {batch})
             if name in rows:
@@ -78,17 +79,23 @@ class SalesFact:
                 changes[name, batch] = None
             after[name] = others
 
-        orders_path = new_scratch_path(self.spark, "concerned-orders")
-        reduce(DataFrame.union, concerned).where("order_id is not null").distinct().write.parquet(orders_path)
-        orders = self.spark.read.schema("order_id string").parquet(orders_path)
-        known = before["order_headers"].unionByName(after["order_headers"]).join(orders, "order_id", "left_semi")
+        # What was received grows with every batch, so only rows of the concerned orders are sent to be joined.
+        orders = KeySet(reduce(DataFrame.union, concerned))
+        headers_path = new_scratch_path(self.spark, "concerned-orders")
+        orders.matching(after["order_headers"]).write.parquet(headers_path)
+        headers = self.spark.read.schema(SPECS["order_headers"].schema).parquet(headers_path)
+        known = headers.unionByName(replaced["order_headers"])
         months = {r[0] for r in known.select(month_of("order_purchase_timestamp")).distinct().collect()}
 
-        fresh = fact_sales_from(sales_wide_from(self._tables({name: df.join(orders, "order_id", "left_semi") for name, df in after.items()})))
-        kept = self.store.read(FACT, self.schema, months).join(orders, "order_id", "left_anti")
+        # The joins with these orders drop what else these tables hold.
+        fresh = fact_sales_from(sales_wide_from(self._tables({
+            "order_headers": headers, "order_items": orders.likely(after["order_items"]), "order_reviews": orders.likely(after["order_reviews"]),
+            "customers": KeySet(headers.select("customer_id")).likely(self.lookups.customers)})))
+        kept = orders.others(self.store.read(FACT, self.schema, months))
         path = self.store.new_folder(FACT)
-        kept.select(*fresh.columns).unionByName(fresh).withColumn("month", month_of("order_date")).hint("rebalance", "month") \
-            .write.partitionBy("month").parquet(path)
+        # Rows that stay come month by month already; only new ones are gathered by month.
+        fresh.withColumn("month", month_of("order_date")).hint("rebalance", "month") \
+            .unionByName(kept.withColumn("month", month_of("order_date"))).write.partitionBy("month").parquet(path)
         written = self.spark.read.schema(T.StructType([*self.schema.fields, T.StructField("month", T.StringType())])).parquet(path) \
             .groupBy("month").agg(F.count("*").alias("n"), F.sum("item_price").alias("total")).collect()
         changes |= {(FACT, m): None for m in months}
