@@ -239,8 +239,9 @@ def bought_together(lines: DataFrame, sold: DataFrame) -> DataFrame:
 
     Pairs are counted within single orders, whose number of products is small.
     """
-    baskets = lines.select("order_id", "product_id").distinct()
-    pairs = baskets.join(baskets.withColumnRenamed("product_id", "other"), "order_id") \
+    baskets = lines.groupBy("order_id").agg(F.collect_set("product_id").alias("products")).filter(F.size("products") > 1)
+    pairs = baskets.select("products", F.explode("products").alias("product_id")) \
+        .select("product_id", F.explode("products").alias("other")) \
         .filter(F.col("product_id") != F.col("other")) \
         .groupBy("product_id", "other").agg(F.count(F.lit(1)).alias("n"))
     return pairs.join(sold, "product_id").select("product_id", "other", (F.col("n") / F.col("orders")).alias("together"))
@@ -254,8 +255,8 @@ def product_recommendations_from(wide: DataFrame, k: int = 10) -> DataFrame:
     bought together takes.  People who bought the same products get the same
     recommendations, so each distinct set of products is scored once: a
     product that a third of all people bought is one set for most of them.
-    A set of n products needs no more than the k + n best sellers.  Rows
-    without a person or product are left out.
+    A set of n products needs no more than the k + n best sellers, which every
+    task knows.  Rows without a person or product are left out.
     """
     known = F.col("customer_unique_id").isNotNull() & F.col("product_id").isNotNull()
     lines = _materialised(wide.filter(known).select("customer_unique_id", "order_id", "product_id").distinct())
@@ -264,30 +265,29 @@ def product_recommendations_from(wide: DataFrame, k: int = 10) -> DataFrame:
 
     products = F.sort_array(F.collect_set("product_id"))
     people = _materialised(lines.groupBy("customer_unique_id").agg(products.alias("products"))
-                           .withColumn("owned_set", F.sha2(F.to_json("products"), 256)))
+                           .withColumn("owned_set", F.unhex(F.sha2(F.to_json("products"), 256))))
     sets = people.groupBy("owned_set").agg(F.first("products").alias("products"))
-    owned = sets.select("owned_set", F.explode("products").alias("product_id"))
-    near = owned.join(bought_together(lines, sold), "product_id") \
-        .groupBy("owned_set", F.col("other").alias("product_id")).agg(F.sum("together").alias("together")) \
-        .join(popularity, "product_id")
-
-    counts = sets.select("owned_set", F.size("products").alias("n"))
-    most = counts.agg(F.max("n")).first()[0] or 0
-    order = [F.desc("share"), F.asc("product_id")]
-    # At most k + (one person's products) rows, so a single ordered window is cheap here.
-    bestsellers = top_k(popularity, k + most, *order).withColumn("place", F.row_number().over(Window.orderBy(*order)))
-    popular = counts.select("owned_set", F.explode(F.sequence(F.lit(1), F.col("n") + k)).alias("place")) \
-        .join(bestsellers, "place").withColumn("together", F.lit(0.0))
-
-    columns = ["owned_set", "product_id", "together", "share"]
-    scored = near.select(columns).unionByName(popular.select(columns)).groupBy("owned_set", "product_id") \
-        .agg((F.max("together") + F.max("share")).alias("score")) \
-        .join(owned, ["owned_set", "product_id"], "left_anti")
-    rank = F.row_number().over(Window.partitionBy("owned_set").orderBy(F.desc("score"), "product_id"))
-    best = scored.withColumn("rank", rank).filter(F.col("rank") <= k) \
-        .groupBy("owned_set").agg(F.sort_array(F.collect_list(F.struct("rank", "product_id", "score"))).alias("best"))
+    others = bought_together(lines, sold).join(popularity.withColumnRenamed("product_id", "other"), "other")
+    near = sets.select("owned_set", "products", F.explode("products").alias("product_id")).join(others, "product_id") \
+        .filter(~F.array_contains("products", F.col("other"))).select("owned_set", "other", "together", "share") \
+        .repartition("owned_set").groupBy("owned_set", "other").agg((F.sum("together") + F.max("share")).alias("score"))
+    place = F.row_number().over(Window.partitionBy("owned_set").orderBy(F.desc("score"), "other"))
+    # Lists hold the negative score first, so that their natural order is from best to worst.
+    entry = lambda score, product: F.struct((-score).alias("below"), product.alias("product_id"))
+    near = near.withColumn("place", place).filter(F.col("place") <= k) \
+        .groupBy("owned_set").agg(F.collect_list(entry(F.col("score"), F.col("other"))).alias("near"))
+
+    most = people.agg(F.max(F.size("products"))).first()[0] or 0
+    # At most k + (one person's products) rows, so a single list is small.
+    bestsellers = top_k(popularity, k + most, F.desc("share"), F.asc("product_id")) \
+        .agg(F.array_sort(F.collect_list(entry(F.col("share"), F.col("product_id")))).alias("bestsellers"))
+    taken = F.concat("products", F.coalesce("near.product_id", F.array().cast("array<string>")))
+    popular = F.filter(F.slice("bestsellers", F.lit(1), F.size("products") + k), lambda b: ~F.array_contains("taken", b["product_id"]))
+    best = sets.join(near, "owned_set", "left").withColumn("taken", taken).crossJoin(F.broadcast(bestsellers)) \
+        .select("owned_set", F.slice(F.array_sort(F.concat(F.coalesce("near", F.slice("bestsellers", 1, 0)), popular)), 1, k).alias("best"))
     return people.select("customer_unique_id", "owned_set").join(best, "owned_set") \
-        .select("customer_unique_id", F.inline("best")).select("customer_unique_id", "product_id", "rank", "score")
+        .select("customer_unique_id", F.posexplode("best").alias("at", "b")) \
+        .select("customer_unique_id", "b.product_id", (F.col("at") + 1).alias("rank"), (-F.col("b.below")).alias("score"))
 
 
 # Queries over a folder of marketplace tables ---------------------------------
