@@ -10,11 +10,14 @@ out.  A source whose target exceeds its size is served a second time.
 All work is DataFrame operations.  Running sums are split: documents fall
 into hashed slots, slot totals are accumulated in a table of a few rows for
 each source, and only the sum within one slot is a window over documents.
-No source is ever held by one task, however large it is.
+No source is ever held by one task, however large it is, and texts stay where they are.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -105,8 +108,33 @@ def _with_copies(docs: DataFrame, size: Column, weights: tuple[int, ...], share:
         .select(F.col("_mix_size").alias("size"), finish(F.col("copy")).alias("finish"))
     budget = light.agg(F.sum("_mix_size")).first()[0]
     end = budget_end(stage(visits, "mix-visits"), share * (budget or 0))
-    fits = [F.when((F.col("_mix_size") > 0) & (finish(F.lit(k)) < F.lit(end)), 1).otherwise(0) for k in range(MOST_COPIES)]
-    return served(keyed).withColumn("_mix_copies", sum(fits[1:], fits[0]))
+    fits = [F.when(finish(F.lit(k)) < F.lit(end), 1).otherwise(0) for k in range(MOST_COPIES)]
+
+    # A source serves in a fixed order, so the last document served in each round tells all that were.
+    place = ["_mix_slot", "_mix_order", "doc_id"]
+    rows = served(light.where("_mix_size > 0")).select("source", *place, *(f.alias(f"fit{k}") for k, f in enumerate(fits))) \
+        .groupBy("source", *place).agg(F.count("*").alias("rows"), *(F.sum(f"fit{k}").alias(f"fit{k}") for k in range(MOST_COPIES)))
+    last = rows.groupBy(F.col("source").alias("_mix_s")).agg(*(
+        F.max(F.when(F.col(f"fit{k}") > 0, F.struct(F.struct(*place).alias("place"), F.col(f"fit{k}").alias("n"), "rows"))).alias(f"_mix_last{k}")
+        for k in range(MOST_COPIES)))
+    last = stage(targets.join(last, F.col("named").eqNullSafe(F.col("_mix_s")), "left").select(
+        F.col("named").alias("_mix_s"), F.col("source_size").alias("_mix_total"), F.col("target").alias("_mix_target"),
+        *(f"_mix_last{k}" for k in range(MOST_COPIES))), "mix-last")
+    found = keyed.join(F.broadcast(last), F.col("source").eqNullSafe(F.col("_mix_s")))
+    at, lasts = F.struct(*place), [F.col(f"_mix_last{k}") for k in range(MOST_COPIES)]
+
+    def copies(turn: Column) -> Column:
+        taken = [F.when((F.col("_mix_size") > 0) & ((at < e["place"]) | (at.eqNullSafe(e["place"]) & (turn <= e["n"]))), 1).otherwise(0) for e in lasts]
+        return sum(taken[1:], taken[0])
+
+    # Repeated rows share a place; if the budget ends among them, they are told apart by number.
+    torn = lambda e: F.coalesce(e["n"] < e["rows"], F.lit(False))
+    if last.where(reduce(or_, map(torn, lasts))).isEmpty():
+        return found.withColumn("_mix_copies", copies(F.lit(1)))
+    among = reduce(or_, (torn(e) & at.eqNullSafe(e["place"]) for e in lasts)) & (F.col("_mix_size") > 0)
+    turn = F.row_number().over(Window.partitionBy("source", *place).orderBy("_mix_size"))
+    return found.where(~among).withColumn("_mix_copies", copies(F.lit(1))) \
+        .unionByName(found.where(among).withColumn("_mix_turn", turn).withColumn("_mix_copies", copies(F.col("_mix_turn"))).drop("_mix_turn"))
 
 
 def mix_sources(docs: DataFrame, size: Column, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE,

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from salesmart.llm.common import hash_runs, hash_words, read_table, stage
+from salesmart.operators.key_sets import KeySet
 from salesmart.llm.components import connected_components
 
 SHINGLE = 5
@@ -210,7 +211,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     near = stage(near, "near")
     crowd = buckets.where("members > 2").select("id").distinct()
     wanted = near.select(F.col("a").alias("id")).union(near.select("b")).union(crowd).distinct()
-    sets = stage(shingle_arrays(texts.withColumnRenamed("doc_id", "id").join(wanted, "id", "left_semi").dropDuplicates(["id"])), "sets")
+    sets = stage(shingle_arrays(KeySet(wanted).matching(texts.withColumnRenamed("doc_id", "id")).dropDuplicates(["id"])), "sets")
     links = stage(confirmed(near, sets, percent), "links")
 
     components = connected_components(links)
@@ -233,7 +234,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 def without_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The rows of ``docs`` of which no earlier near-duplicate exists."""
     gone = near_duplicates(docs, percent).where("not kept").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    return KeySet(gone).others(docs)
 
 
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
