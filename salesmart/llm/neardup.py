@@ -154,9 +154,9 @@ def similar(shared: Column, a: Column, b: Column, percent: int) -> Column:
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole shingle sets are similar enough."""
-    left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa"))
-    right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb"))
+    """The stored pairs (a, b) whose whole shingle sets are similar enough; sends no sets but theirs."""
+    left, right = (KeySet(pairs.select(end)).likely(sets.select(F.col("id").alias(end), F.col("shingles").alias(f"s{end}")))
+                   for end in ("a", "b"))
     return pairs.select("a", "b").join(left, "a").join(right, "b") \
         .where(similar(F.size(F.array_intersect("sa", "sb")), F.size("sa"), F.size("sb"), percent)).select("a", "b")
 
@@ -219,7 +219,8 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         .select("band", "id", "hub", F.coalesce("component", "id").alias("component"))
     mixed = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     unsettled = stage(labelled.join(mixed.select("band"), "band", "left_semi").select("id", "component").distinct(), "unsettled")
-    more = prefix_pairs(sets.join(unsettled.select("id"), "id", "left_semi"), unsettled, percent)
+    # A few other sets may come along; they have no label, so they make no pairs.
+    more = stage(prefix_pairs(KeySet(unsettled.select("id")).likely(sets), unsettled, percent), "more-pairs")
     added = stage(confirmed(more, sets, percent), "more-links")
     if not added.isEmpty():
         components = connected_components(links.union(added))
