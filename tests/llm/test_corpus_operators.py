@@ -321,6 +321,23 @@ def test_rare_pairs_weigh_the_same_through_the_join(spark, monkeypatch):
     assert len(before) == 60 and all(after[k] == pytest.approx(before[k]) for k in before)
 
 
+def test_rare_pairs_need_no_join_while_every_task_can_know_them(spark, monkeypatch):
+    # Made-up texts, of whose word pairs many stand in two texts only.
+    rng = random.Random(9)
+    words = ["".join(rng.choice("aeiou" if k % 2 else "lmnrst") for k in range(6)) for _ in range(300)]
+    rows = [(i, "en", " ".join(rng.choice(words) for _ in range(15))) for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    model, others = quality.fit_words(docs.select("text"))
+    assert others.isEmpty() and not model.maybe.any()
+    score = lambda: {r["doc_id"]: r["log_p"] for r in quality.score_texts(docs, docs.select("doc_id")).collect()}
+    before = score()
+    monkeypatch.setattr(quality, "KNOWN_PAIRS", 5000)
+    part, others = quality.fit_words(docs.select("text"))
+    assert 0 < len(part.common_pairs) <= 5000 and len(part.common_pairs) + others.count() == len(model.common_pairs)
+    after = score()
+    assert len(before) == 6000 and all(after[k] == pytest.approx(before[k]) for k in before)
+
+
 def test_only_near_copies_count_once(spark):
     # Made-up word sets: 40 that share half of their words, and of one of them a copy and a near copy.
     common = [f"usual{i}" for i in range(50)]

@@ -20,6 +20,15 @@ def test_rows_are_found_by_key_and_hardly_any_other_is_sent(spark):
     assert "hashpartitioning" not in likely._jdf.queryExecution().toString()
 
 
+def test_rows_that_only_look_like_matches_are_not_sent(spark, monkeypatch):
+    rows = spark.range(40_000).select(F.col("id").alias("k"), F.concat(F.lit("row "), "id").alias("text"))
+    wanted, sent, matching = KeySet(spark.range(0, 40_000, 4).select(F.col("id").alias("k"))), [], KeySet.matching
+    assert wanted.likely(rows).count() > 10_500
+    monkeypatch.setattr(KeySet, "matching", lambda keys, unsure: sent.append(keys.likely(unsure).count()) or matching(keys, unsure))
+    assert sorted(r["k"] for r in wanted.matching_in_place(rows).collect()) == list(range(0, 40_000, 4))
+    assert len(sent) == 1 and sent[0] < 200
+
+
 def test_an_empty_set_matches_nothing(spark):
     none, rows = KeySet(spark.range(0).select(F.col("id").alias("k"))), spark.range(5).select(F.col("id").alias("k"))
     assert none.matching(rows).isEmpty() and none.matching_in_place(rows).isEmpty() and none.others(rows).count() == 5
