@@ -338,6 +338,15 @@ def test_rare_pairs_need_no_join_while_every_task_can_know_them(spark, monkeypat
     assert len(before) == 6000 and all(after[k] == pytest.approx(before[k]) for k in before)
 
 
+def test_texts_are_scored_in_small_batches(spark, monkeypatch):
+    name, seen, score = "spark.sql.execution.arrow.maxRecordsPerBatch", [], quality.score_words
+    before = spark.conf.get(name)
+    monkeypatch.setattr(quality, "score_words", lambda *args: seen.append(int(spark.conf.get(name))) or score(*args))
+    docs = spark.createDataFrame([(i, "en", "one two three") for i in range(5)], "doc_id long, lang string, text string")
+    assert quality.score_texts(docs, docs.select("doc_id")).count() == 5
+    assert seen == [1000] and spark.conf.get(name) == before
+
+
 def test_only_near_copies_count_once(spark):
     # Made-up word sets: 40 that share half of their words, and of one of them a copy and a near copy.
     common = [f"usual{i}" for i in range(50)]
